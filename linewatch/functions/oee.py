@@ -83,6 +83,6 @@ def exact_mean_pct(c) -> Column:
     ``avg`` on decimals rounds its result to a few places before our final
     rounding; an exact sum divided by the count does not.
     """
-    total = F.sum(_c(c)).cast("decimal(30,2)")
-    n = F.count(_c(c)).cast("decimal(20,0)")
+    total = F.sum(_c(c)).cast("decimal(22,2)")
+    n = F.count(_c(c)).cast("decimal(12,0)")
     return F.round(F.try_divide(total, n), 2).try_cast("decimal(5,2)")
