@@ -136,3 +136,26 @@ def reset_counter(df: DataFrame, increment: Column, reset: Column, out: str,
              .otherwise(F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_n"))
     return joined.withColumn(out, value.cast("long")).drop(
         "_inc", "_rst", "_n", "_n_at_reset", "_carry", RANGE)
+
+
+def sequence_numbers(df: DataFrame, order_col: str, out: str,
+                     range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+    """Add ``out``: 1, 2, 3, ... in ascending ``order_col`` (a unique long).
+
+    Rows are numbered inside fixed-width ranges of ``order_col`` in
+    parallel; the offset of each range is a running sum over per-range
+    counts, a table with one row per range, so no task ever sees more than
+    one range.
+    """
+    width = int(range_width)
+    ranged = df.withColumn(RANGE, F.floor(F.col(order_col) / F.lit(width)).cast("long")) \
+               .repartition(RANGE)
+    local = ranged.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(RANGE).orderBy(order_col)))
+    counts = local.groupBy(RANGE).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(RANGE, F.coalesce(F.sum("_n").over(
+        Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    joined = local.join(offsets, RANGE, "left")
+    return joined.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long")).drop(
+        RANGE, "_rn", "_offset")
