@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linewatch import schemas as S
 from linewatch.functions import alerts as A
@@ -12,6 +13,12 @@ from linewatch.operators import scans
 
 ALERT_COLUMNS = ["event_id", "line_id", "machine_id", "timestamp", "status_name", "category",
                  "alert_type", "severity", "streak", "message"]
+ALERT_SCHEMA = T.StructType(
+    [T.StructField("event_id", T.LongType()), T.StructField("line_id", T.StringType()),
+     T.StructField("machine_id", T.StringType()), T.StructField("timestamp", T.TimestampType())]
+    + [T.StructField(c, T.StringType()) for c in ["status_name", "category", "alert_type",
+                                                   "severity"]]
+    + [T.StructField("streak", T.LongType()), T.StructField("message", T.StringType())])
 
 
 def with_streaks(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH,
