@@ -98,3 +98,35 @@ SELECT hour_bucket, line_id, machine_id, total_cycles, total_good_units, total_d
   ((sign(a_h * p_h * q_h) * ((2 * abs(a_h * p_h * q_h) + 100000000) // 200000000)) / 100)::DECIMAL(5,2) AS oee_pct
 FROM h
 """
+
+ENRICHED_EVENTS_SQL = """
+SELECT DISTINCT t.*, r.status_name, r.category
+FROM machine_telemetry t JOIN downtime_reasons r USING (status_code)
+"""
+
+HOURLY_UNITS_SQL = f"""
+SELECT hour_bucket, line_id, machine_id, total_cycles, total_good_units, total_defect_units,
+  total_produced_units FROM ({HOURLY_OEE_SQL})
+"""
+
+TIME_IN_STATE_SQL = f"""
+SELECT hour_bucket, line_id, machine_id, operating_time_sec, unplanned_downtime_sec,
+  planned_downtime_sec, idle_time_sec FROM ({HOURLY_OEE_SQL})
+"""
+
+GATED_HOURLY_OEE_SQL = HOURLY_OEE_SQL.replace(
+    "WITH ev AS (SELECT DISTINCT * FROM machine_telemetry)",
+    "WITH ev AS (SELECT DISTINCT * FROM machine_telemetry WHERE cycle_time_sec > 0)")
+
+IDEAL_CYCLE_TIMES_SQL = """
+SELECT t.machine_id, coalesce(s.ideal_cycle_time_sec, 10.00)::DECIMAL(6,2) AS ideal_cycle_time_sec,
+  s.ideal_cycle_time_sec IS NOT NULL AS has_standard
+FROM (SELECT DISTINCT machine_id FROM machine_telemetry) t
+LEFT JOIN (SELECT * FROM machine_standards WHERE ideal_cycle_time_sec IS NOT NULL) s USING (machine_id)
+"""
+
+TOUCHED_HOURS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour_bucket, line_id, machine_id, count(*) AS new_events
+FROM (SELECT DISTINCT * FROM machine_telemetry WHERE event_id > 0) t
+JOIN downtime_reasons r USING (status_code) GROUP BY ALL
+"""
