@@ -29,7 +29,8 @@ def with_streaks(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH
     """
     ruled = joined.withColumn("_rule", A.rule())
     return scans.reset_counter(ruled, A.increments(), A.resets(), "streak",
-                               range_width=range_width, start=start)
+                               range_width=range_width, start=start,
+                               reset_id_out="_last_reset")
 
 
 def classify(streaked: DataFrame, threshold: int = A.DEFAULT_SPIKE_THRESHOLD) -> DataFrame:
@@ -69,19 +70,17 @@ def longest_streaks(streaked: DataFrame) -> DataFrame:
         "events")
 
 
-def spike_episodes(streaked: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH,
+def spike_episodes(streaked: DataFrame,
                    threshold: int = A.DEFAULT_SPIKE_THRESHOLD) -> DataFrame:
     """Maximal runs of events with streak >= 1 that peak at ``threshold`` or more.
 
-    An episode is identified by the last streak-0 event before it: a running
-    max of those event ids, computed with the range-split scan.
+    Only a reset returns the streak to 0 once it is positive, so the events
+    of one episode are exactly the streak >= 1 events after one reset (or
+    before the first): the reset's event id, carried by the streak scan,
+    names the episode and no second scan is needed.
     """
-    marked = streaked.select(
-        *S.KEY, "event_id", "timestamp", "streak",
-        F.when(F.col("streak") == 0, F.col("event_id")).alias("_zero_id"))
-    tagged = scans.running_max(marked, "_zero_id", "_episode", range_width=range_width)
-    inside = tagged.where(F.col("streak") >= 1)
-    episodes = inside.groupBy(*S.KEY, F.coalesce("_episode", F.lit(-1)).alias("_ep")).agg(
+    inside = streaked.where(F.col("streak") >= 1)
+    episodes = inside.groupBy(*S.KEY, F.coalesce("_last_reset", F.lit(-1)).alias("_ep")).agg(
         F.min("event_id").alias("first_event_id"),
         F.max("event_id").alias("last_event_id"),
         F.count(F.lit(1)).alias("events"),

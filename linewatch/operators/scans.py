@@ -85,7 +85,8 @@ def running_max(df: DataFrame, value: str, out: str,
 
 def reset_counter(df: DataFrame, increment: Column, reset: Column, out: str,
                   range_width: int = DEFAULT_RANGE_WIDTH,
-                  start: DataFrame | None = None) -> DataFrame:
+                  start: DataFrame | None = None,
+                  reset_id_out: str | None = None) -> DataFrame:
     """Add ``out``: a per-machine counter after each event, in event_id order.
 
     Each event adds one when ``increment`` holds, sets the counter to zero
@@ -93,6 +94,10 @@ def reset_counter(df: DataFrame, increment: Column, reset: Column, out: str,
     must be verbatim copies; they count once. ``start`` (optional; columns line_id, machine_id and
     ``start``) gives counters carried in from earlier history, else 0.
 
+    ``reset_id_out`` optionally names a column receiving the event_id of the
+    machine's latest reset up to each event (NULL before the first), which
+    delimits runs of the counter without a second scan.
+
     Inside a range, with n the running count of increments, the counter is
     n minus n at the last reset (a running max, since n never falls); with
     no reset yet it is the range's carry plus n. Ranges compose the same
@@ -104,15 +109,17 @@ def reset_counter(df: DataFrame, increment: Column, reset: Column, out: str,
     w = _in_range(0)
     local = (ranged
              .withColumn("_n", F.sum("_inc").over(w))
-             .withColumn("_n_at_reset", F.max(F.when(F.col("_rst"), F.col("_n"))).over(w)))
+             .withColumn("_n_at_reset", F.max(F.when(F.col("_rst"), F.col("_n"))).over(w))
+             .withColumn("_rid", F.max(F.when(F.col("_rst"), F.col("event_id"))).over(w)))
 
     # One row per (machine, range): increments after its last reset, and
     # whether it resets at all.
     per_range = local.groupBy(*S.KEY, RANGE).agg(
         F.max("_n").alias("_total"),
-        F.max("_n_at_reset").alias("_last_reset_n"))
+        F.max("_n_at_reset").alias("_last_reset_n"),
+        F.max("_rid").alias("_range_rid"))
     per_range = per_range.select(
-        *S.KEY, RANGE,
+        *S.KEY, RANGE, "_range_rid",
         F.col("_last_reset_n").isNotNull().alias("_has_reset"),
         (F.col("_total") - F.coalesce(F.col("_last_reset_n"), F.lit(0))).alias("_trail"))
     before = _over_ranges(-1)
@@ -121,7 +128,8 @@ def reset_counter(df: DataFrame, increment: Column, reset: Column, out: str,
              .withColumn("_s", F.sum("_trail").over(before))
              # increments before the latest earlier range that resets
              .withColumn("_base", F.max(F.when(F.col("_has_reset"),
-                                                F.col("_cum") - F.col("_trail"))).over(before)))
+                                                F.col("_cum") - F.col("_trail"))).over(before))
+             .withColumn("_carry_rid", F.max("_range_rid").over(before)))
     start_value = F.lit(0).cast("long")
     if start is not None:
         carry = carry.join(start.select(*S.KEY, F.col("start").alias("_start")), S.KEY, "left")
@@ -129,13 +137,16 @@ def reset_counter(df: DataFrame, increment: Column, reset: Column, out: str,
     carry_value = F.when(F.col("_base").isNull(),
                          start_value + F.coalesce(F.col("_s"), F.lit(0))) \
                    .otherwise(F.col("_s") - F.col("_base"))
-    carry = carry.select(*S.KEY, RANGE, carry_value.cast("long").alias("_carry"))
+    carry = carry.select(*S.KEY, RANGE, carry_value.cast("long").alias("_carry"), "_carry_rid")
 
     joined = local.join(carry, [*S.KEY, RANGE], "left")
     value = F.when(F.col("_n_at_reset").isNotNull(), F.col("_n") - F.col("_n_at_reset")) \
              .otherwise(F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_n"))
-    return joined.withColumn(out, value.cast("long")).drop(
-        "_inc", "_rst", "_n", "_n_at_reset", "_carry", RANGE)
+    result = joined.withColumn(out, value.cast("long"))
+    if reset_id_out:
+        result = result.withColumn(reset_id_out, F.coalesce("_rid", "_carry_rid"))
+    return result.drop("_inc", "_rst", "_n", "_n_at_reset", "_rid", "_carry", "_carry_rid",
+                       RANGE)
 
 
 def sequence_numbers(df: DataFrame, order_col: str, out: str,

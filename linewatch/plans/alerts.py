@@ -53,7 +53,7 @@ def longest_defect_streaks(spark: SparkSession, root: str,
 def quality_spike_episodes(spark: SparkSession, root: str,
                            range_width: int = scans.DEFAULT_RANGE_WIDTH) -> DataFrame:
     """Runs of consecutive defect events that escalated to a quality spike."""
-    return AL.spike_episodes(_streaked(spark, root, range_width), range_width)
+    return AL.spike_episodes(_streaked(spark, root, range_width))
 
 
 def downtime_runs(spark: SparkSession, root: str,

@@ -173,7 +173,7 @@ def test_streak_derivatives(spark, reasons):
     assert longest[("LINE_01", "CNC_A")] == (3, 7, 11)
     assert longest[("LINE_02", "CNC_A")] == (1, 5, 1)
     episodes = [(r.first_event_id, r.last_event_id, r.events, r.peak_streak)
-                for r in AL.spike_episodes(streaked, range_width=2).collect()]
+                for r in AL.spike_episodes(streaked).collect()]
     assert sorted(episodes) == [(1, 7, 5, 3), (9, 12, 4, 2)]
 
 
