@@ -20,7 +20,7 @@ ESTIMATE_MAX_BYTES = 1 << 20
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` in bytes, if it has one."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:  # no estimate available (e.g. a plan without statistics)
         return None
 

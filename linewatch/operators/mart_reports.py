@@ -64,7 +64,7 @@ def mart_overview(mart: DataFrame) -> DataFrame:
 
 
 def machine_type_oee(mart: DataFrame, standards: DataFrame) -> DataFrame:
-    types = standards.select("machine_id", "machine_type").dropDuplicates(["machine_id"])
+    types = standards.select("machine_id", "machine_type")
     typed = mart.join(small_side(types), "machine_id", "left").withColumn(
         "machine_type", F.coalesce("machine_type", F.lit("UNKNOWN")))
     return typed.groupBy("machine_type").agg(

@@ -63,11 +63,11 @@ def time_in_state(joined: DataFrame) -> DataFrame:
 def ideal_times(machine_ids: DataFrame, standards: DataFrame) -> DataFrame:
     """Ideal seconds per unit per machine_id (10.00 without a usable standard).
 
-    ``machine_ids`` has one column, machine_id. Standards are broadcast
-    after a size check.
+    ``machine_ids`` has one column, machine_id. Standards hold at most one
+    row per machine_id and are broadcast after a size check.
     """
     std = standards.select("machine_id", "ideal_cycle_time_sec").where(
-        F.col("ideal_cycle_time_sec").isNotNull()).dropDuplicates(["machine_id"])
+        F.col("ideal_cycle_time_sec").isNotNull())
     joined = machine_ids.join(small_side(std), "machine_id", "left")
     return joined.select(
         "machine_id",
@@ -83,7 +83,7 @@ def score(measures: DataFrame, standards: DataFrame) -> DataFrame:
     touches one row per machine-hour rather than one per event.
     """
     std = standards.select("machine_id", "ideal_cycle_time_sec").where(
-        F.col("ideal_cycle_time_sec").isNotNull()).dropDuplicates(["machine_id"])
+        F.col("ideal_cycle_time_sec").isNotNull())
     m = measures.join(small_side(std), "machine_id", "left").withColumn(
         "ideal", F.coalesce(F.col("ideal_cycle_time_sec"),
                             F.lit(Decimal(S.DEFAULT_IDEAL_SEC))))
