@@ -132,3 +132,33 @@ def downtime_duration_quantiles(joined: DataFrame) -> DataFrame:
     return agg.select("status_code", "status_name", "category", "events",
                       F.col("_q")[0].cast("decimal(6,2)").alias("p50"),
                       F.col("_q")[1].cast("decimal(6,2)").alias("p90"))
+
+
+def stop_frequency(joined: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per machine: operating time, unplanned stops, MTBF and MTTR.
+
+    A stop is one downtime run (consecutive events of one non-running
+    status). MTBF is operating seconds per unplanned stop and MTTR the lost
+    seconds per unplanned stop, both exact and rounded to 2 places; NULL
+    for a machine without unplanned stops.
+    """
+    op = joined.where(F.col("status_code") == S.RUNNING_CODE).groupBy(*S.KEY).agg(
+        F.sum("cycle_time_sec").alias("operating_sec"))
+    unplanned = runs.where(F.col("category") == S.UNPLANNED).groupBy(*S.KEY).agg(
+        F.count(F.lit(1)).alias("unplanned_stops"),
+        F.sum("lost_seconds").alias("unplanned_lost_sec"))
+    machines = joined.select(*S.KEY).distinct()
+    out = machines.join(op, S.KEY, "left").join(unplanned, S.KEY, "left")
+    stops = F.coalesce(F.col("unplanned_stops"), F.lit(0).cast("long"))
+
+    def per_stop(c: str):
+        return F.round(F.try_divide(F.col(c).cast("decimal(20,2)"),
+                                    F.col("unplanned_stops").cast("decimal(20,0)")), 2)
+    return out.select(
+        *S.KEY,
+        F.coalesce(F.col("operating_sec"), F.lit(0)).cast("decimal(18,2)").alias("operating_sec"),
+        stops.alias("unplanned_stops"),
+        F.coalesce(F.col("unplanned_lost_sec"), F.lit(0)).cast("decimal(18,2)")
+        .alias("unplanned_lost_sec"),
+        per_stop("operating_sec").cast("decimal(18,2)").alias("mtbf_sec"),
+        per_stop("unplanned_lost_sec").cast("decimal(18,2)").alias("mttr_sec"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linewatch.functions.timecols import MICROS_PER_HOUR
+from linewatch.operators import alerts as AL
 from linewatch.operators import events as E
 from linewatch.operators import reports as R
 from linewatch.operators import scans
+from linewatch.plans.alerts import DOWNTIME_RUNS_SQL
 from linewatch.sources import tables as T
 
 
@@ -106,6 +108,14 @@ def downtime_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return R.downtime_duration_quantiles(j)
 
 
+def stop_frequency(spark: SparkSession, root: str,
+                   range_width: int = scans.DEFAULT_RANGE_WIDTH) -> DataFrame:
+    """Per machine: operating time, unplanned stops, MTBF and MTTR."""
+    joined = E.enrich(T.telemetry(spark, root), T.reasons(spark, root))
+    return R.stop_frequency(E.distinct_events(joined, joined.columns),
+                            AL.downtime_runs(joined, range_width))
+
+
 # Reference SQL (DuckDB). Integer hundredths keep the rounding exact.
 LINE_DEFECT_RATE_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM machine_telemetry),
@@ -200,3 +210,18 @@ SELECT line_id, machine_id, count(*) FILTER (WHERE ev.status_code IS NULL) AS nu
 FROM ev LEFT JOIN downtime_reasons r ON r.status_code = ev.status_code
 WHERE r.status_code IS NULL GROUP BY ALL
 """
+
+STOP_FREQUENCY_SQL = f"""
+WITH runs AS ({DOWNTIME_RUNS_SQL}),
+ev AS (SELECT DISTINCT t.*, r.category FROM machine_telemetry t JOIN downtime_reasons r USING (status_code)),
+m AS (SELECT DISTINCT line_id, machine_id FROM ev),
+op AS (SELECT line_id, machine_id, sum(cycle_time_sec) AS op FROM ev WHERE status_code = 1 GROUP BY ALL),
+u AS (SELECT line_id, machine_id, count(*) AS n, sum(lost_seconds) AS lost FROM runs
+      WHERE category = 'Unplanned Downtime' GROUP BY ALL)
+SELECT m.line_id, m.machine_id, coalesce(op, 0)::DECIMAL(18,2) AS operating_sec,
+  coalesce(n, 0)::BIGINT AS unplanned_stops, coalesce(lost, 0)::DECIMAL(18,2) AS unplanned_lost_sec,
+  CASE WHEN n > 0 THEN ((sign(coalesce(op, 0)) * ((2 * abs(round(coalesce(op, 0) * 100)::HUGEINT) + n)
+    // (2 * n))) / 100)::DECIMAL(18,2) END AS mtbf_sec,
+  CASE WHEN n > 0 THEN ((sign(lost) * ((2 * abs(round(lost * 100)::HUGEINT) + n) // (2 * n))) / 100)::DECIMAL(18,2) END AS mttr_sec
+FROM m LEFT JOIN op USING (line_id, machine_id) LEFT JOIN u USING (line_id, machine_id)
+"""
