@@ -1,10 +1,10 @@
 """Event-level operators: dedupe, the status join, gates and cursors.
 
 Telemetry is append-only and may hold verbatim copies of a row (same
-event_id, same values). ``distinct_events`` keeps one of each: rows are
-hash-partitioned on event_id alone (cheap to hash, evenly spread, and
-copies meet in one partition), and a whole-row hash-aggregate ``distinct``
-then runs on that partitioning without a second shuffle.
+event_id, same values). ``distinct_events`` keeps one of each with a
+whole-row hash-aggregate ``distinct``: every map task first drops the copies
+it holds, so even an event copied into a large share of all rows crosses
+the shuffle at most once per map task and lands in no single task whole.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def distinct_events(tel: DataFrame, columns: list[str] | None = None) -> DataFra
     cols = list(columns) if columns else list(S.TELEMETRY_COLUMNS)
     if "event_id" not in cols:
         cols = ["event_id"] + cols
-    return tel.select(*cols).repartition("event_id").distinct()
+    return tel.select(*cols).distinct()
 
 
 def enrich(events: DataFrame, reasons: DataFrame) -> DataFrame:

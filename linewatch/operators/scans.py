@@ -29,17 +29,19 @@ RANGE = "_range"
 
 
 def with_range(df: DataFrame, range_width: int) -> DataFrame:
-    """Tag rows with their event-id range, cluster them by (machine, range)
-    and drop verbatim copies.
+    """Drop verbatim copies, tag rows with their event-id range and cluster
+    them by (machine, range).
 
-    The dedupe runs on the (machine, range) partitioning, which clusters
-    copies together, so it adds no shuffle of its own.
+    The dedupe is a map-side-combined aggregate before its own shuffle, so
+    copies of one event, however many, never reach a single task whole;
+    after it a (machine, range) holds at most ``range_width`` events.
     """
     width = int(range_width)
     if width <= 0:
         raise ValueError("range_width must be positive")
-    ranged = df.withColumn(RANGE, F.floor(F.col("event_id") / F.lit(width)).cast("long"))
-    return ranged.repartition(*S.KEY, RANGE).distinct()
+    ranged = df.distinct().withColumn(
+        RANGE, F.floor(F.col("event_id") / F.lit(width)).cast("long"))
+    return ranged.repartition(*S.KEY, RANGE)
 
 
 def _in_range(frame_end: int | None = 0):

@@ -17,10 +17,10 @@ def test_hourly_oee_plan(spark, sf001):
     plan = _plan(oee.hourly_oee(spark, sf001))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
-    # one shuffle on event_id for the dedupe, one (after map-side partial
-    # aggregation) for the machine-hour aggregate; dimensions are broadcast
+    # one shuffle for the dedupe and one for the machine-hour aggregate, each
+    # after a map-side partial aggregate; dimensions are broadcast
     assert plan.count("Exchange hashpartitioning") == 2
-    assert "Exchange hashpartitioning(event_id" in plan
+    assert plan.count("HashAggregate") == 4
     assert "PushedFilters: [IsNotNull(status_code)]" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
