@@ -14,15 +14,37 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+TARGET_PARTITION_BYTES = 256 << 20
+
+
+def scale_settings(shuffle_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict:
+    """Shuffle settings for a job expected to shuffle about ``shuffle_bytes``.
+
+    Adaptive execution can merge small shuffle partitions but not split
+    large ones (outside skewed joins), so the initial partition count must
+    be sized for the largest shuffle: about ``target_bytes`` per reducer.
+    The jobs shuffle projected rows (roughly a fifth of the stored bytes
+    for telemetry), so pass that volume, not the table size.
+    """
+    n = max(8, -(-int(shuffle_bytes) // int(target_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    }
 
 
 def build_session(master: str | None = None, app_name: str = "linewatch",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  expected_shuffle_bytes: int | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, and splits skewed join partitions (one machine may carry a large
-    share of all telemetry).
+    share of all telemetry). On a cluster pass ``expected_shuffle_bytes`` so
+    the shuffle partition count fits the data (see ``scale_settings``).
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -36,6 +58,9 @@ def build_session(master: str | None = None, app_name: str = "linewatch",
     )
     if master:
         builder = builder.master(master)
+    if expected_shuffle_bytes:
+        for key, value in scale_settings(expected_shuffle_bytes).items():
+            builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -64,3 +64,19 @@ def test_declared_schema_is_enforced(spark, scratch, sf001):
     import pytest
     with pytest.raises(Exception):
         T.telemetry(spark, scratch).collect()
+
+
+def test_dedupe_combines_map_side(spark, sf001):
+    # every shuffle that feeds a dedupe or a per-machine scan is preceded by a
+    # map-side aggregate, so a hot group of copies is collapsed before it
+    for df in (oee.hourly_oee(spark, sf001), alerts.defect_streaks(spark, sf001)):
+        plan = _plan(df)
+        first_exchange = plan.rindex("Exchange hashpartitioning")
+        assert "HashAggregate" in plan[first_exchange:]
+
+
+def test_scale_settings():
+    from linewatch.session import scale_settings
+    conf = scale_settings(20 * (1 << 40))
+    assert int(conf["spark.sql.shuffle.partitions"]) == 81920
+    assert int(scale_settings(1)["spark.sql.shuffle.partitions"]) == 8
