@@ -34,6 +34,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def glob_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Last path component of every path matching ``pattern``."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return [st.getPath().getName() for st in (found or [])]
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created itself."""
     fs, p = _fs(spark, path)

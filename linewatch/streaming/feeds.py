@@ -58,7 +58,7 @@ def start_breakdown_alerts(spark: SparkSession, source: str, reasons: DataFrame,
                            alerts_path: str, checkpoint: str, available_now: bool = False,
                            processing_time: str = "2 seconds",
                            max_files_per_trigger: int | None = None):
-    table = io.BatchTable(alerts_path, BREAKDOWN_SCHEMA)
+    table = io.BatchTable(alerts_path, BREAKDOWN_SCHEMA, key="event_id")
 
     def write(df: DataFrame, batch_id: int) -> None:
         table.write(table.unseen(df.dropDuplicates(["event_id"]), "event_id", batch_id), batch_id)
@@ -71,8 +71,8 @@ def start_quality_gate(spark: SparkSession, source: str, reasons: DataFrame, pas
                        processing_time: str = "2 seconds",
                        max_files_per_trigger: int | None = None):
     """Joined events split into those passing the cycle-time gate and a quarantine."""
-    passed = io.BatchTable(passed_path, ENRICHED_SCHEMA)
-    quarantine = io.BatchTable(quarantine_path, ENRICHED_SCHEMA)
+    passed = io.BatchTable(passed_path, ENRICHED_SCHEMA, key="event_id")
+    quarantine = io.BatchTable(quarantine_path, ENRICHED_SCHEMA, key="event_id")
 
     def write(df: DataFrame, batch_id: int) -> None:
         # The micro-batch feeds two sinks, so it is cached for the two writes.
@@ -102,7 +102,7 @@ def start_after_history(spark: SparkSession, source: str, events_path: str, chec
             return 0
         return E.high_water_mark(spark.read.schema(S.TELEMETRY).parquet(source)).first()[0]
     cursor = io.stored_cursor(spark, checkpoint, initial)
-    table = io.BatchTable(events_path, S.TELEMETRY)
+    table = io.BatchTable(events_path, S.TELEMETRY, key="event_id")
 
     def write(df: DataFrame, batch_id: int) -> None:
         table.write(table.unseen(df.dropDuplicates(["event_id"]), "event_id", batch_id), batch_id)

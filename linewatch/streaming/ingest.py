@@ -1,18 +1,29 @@
 """Continuous inbox ingest into telemetry.
 
-Each micro-batch of inbox rows keeps, per device_msg_id, the smallest
-inbox_id, drops ids that earlier micro-batches already took (a ledger of
-seen ids, looked up only for the micro-batch's own ids), validates the rest
-with the batch rules, numbers accepted rows after the largest event_id so
-far, and writes telemetry, quarantine and ledger as ``batch=<id>`` folders,
-so a replayed micro-batch overwrites its own output.
+Repeat deliveries are removed with keyed stream state: messages are grouped
+by device_msg_id and ``applyInPandasWithState`` remembers, per id, the
+inbox_id that was taken. A micro-batch emits an id's delivery with the
+smallest inbox_id only if the id has no state yet; later deliveries, in the
+same or any later micro-batch, are dropped. The state lives in the state
+store (point lookups per id, checkpointed with the query), so the cost per
+micro-batch follows the micro-batch, not the history; on large inboxes use
+the RocksDB state store provider.
+
+First deliveries are then validated with the batch rules, numbered after
+the largest event_id so far, and written to telemetry and the quarantine as
+``batch=<id>`` partitions, so a replayed micro-batch overwrites its own
+output. The inbox is assumed to land in inbox_id order, its landing sequence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linewatch import schemas as S
 from linewatch.operators import events as E
@@ -22,35 +33,46 @@ from linewatch.streaming import io
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("inbox_id", T.LongType()), T.StructField("device_msg_id", T.StringType()),
     T.StructField("gateway_id", T.StringType()), T.StructField("field", T.StringType())])
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("device_msg_id", T.StringType()), T.StructField("inbox_id", T.LongType())])
+INBOX_DDL = ("inbox_id long, received_at timestamp, gateway_id string, device_msg_id string, "
+             "payload string")
+TAKEN_STATE = "taken_inbox_id long"
+
+
+def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState):
+    if state.exists:
+        return
+    pdf = pd.concat(list(batches), ignore_index=True)
+    first = pdf.loc[[pdf["inbox_id"].idxmin()]]
+    state.update((int(first["inbox_id"].iloc[0]),))
+    yield first
+
+
+def first_deliveries(inbox: DataFrame) -> DataFrame:
+    """Each device_msg_id's first delivery, once, across all micro-batches."""
+    return inbox.groupBy("device_msg_id").applyInPandasWithState(
+        _first_delivery, INBOX_DDL, TAKEN_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def start_ingest(spark: SparkSession, inbox_source: str, reasons: DataFrame,
                  stored_telemetry: DataFrame, telemetry_path: str, quarantine_path: str,
-                 ledger_path: str, checkpoint: str, available_now: bool = False,
+                 checkpoint: str, available_now: bool = False,
                  processing_time: str = "5 seconds", max_files_per_trigger: int | None = None):
     """``stored_telemetry`` gives the largest event_id stored before the stream."""
-    appended = io.BatchTable(telemetry_path, S.TELEMETRY)
-    quarantine = io.BatchTable(quarantine_path, QUARANTINE_SCHEMA)
-    ledger = io.BatchTable(ledger_path, LEDGER_SCHEMA)
+    appended = io.BatchTable(telemetry_path, S.TELEMETRY, key="event_id")
+    quarantine = io.BatchTable(quarantine_path, QUARANTINE_SCHEMA, key="inbox_id")
     base = io.stored_cursor(spark, checkpoint,
                             lambda: E.high_water_mark(stored_telemetry).first()[0])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        first = I.first_deliveries(batch)
-        fresh = ledger.unseen(first, "device_msg_id", batch_id).persist()
+    def write(firsts: DataFrame, batch_id: int) -> None:
+        checked = I.validate(firsts, reasons).persist()
         try:
-            checked = I.validate(fresh, reasons).persist()
             last = appended.earlier(spark, batch_id).agg(F.max("event_id")).first()[0]
             after = max(int(base), int(last or 0))
             appended.write(I.assign_event_ids(I.accepted(checked), after), batch_id)
             quarantine.write(checked.where(F.col("field").isNotNull()), batch_id)
-            ledger.write(fresh.select("device_msg_id", "inbox_id"), batch_id)
-            checked.unpersist()
         finally:
-            fresh.unpersist()
-    stream = io.inbox_stream(spark, inbox_source, max_files_per_trigger)
+            checked.unpersist()
+    stream = first_deliveries(io.inbox_stream(spark, inbox_source, max_files_per_trigger))
     w = stream.writeStream.option("checkpointLocation", f"{checkpoint}/query").foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
     return w.start()

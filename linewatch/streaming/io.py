@@ -1,9 +1,9 @@
 """Stream sources and exactly-once sinks for the streaming jobs.
 
-Sinks are written from ``foreachBatch``: every micro-batch writes its own
-``batch=<id>`` folder with overwrite, so a micro-batch replayed after a
-crash replaces its earlier partial output instead of adding to it. Readers
-see the union of committed batch folders.
+Sinks are written from ``foreachBatch``: every micro-batch overwrites only
+its own ``batch=<id>`` partitions, so a micro-batch replayed after a crash
+replaces its earlier partial output instead of adding to it. Readers see
+the union of committed batches.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from linewatch import schemas as S
 from linewatch.sources import storage
 
 BATCH = "batch"
+KEY_RANGE = "key_range"
+KEY_RANGE_WIDTH = 1_000_000
 LOOKUP_MAX_KEYS = 1_000
 
 
@@ -44,42 +46,63 @@ def inbox_stream(spark: SparkSession, path: str,
 
 
 class BatchTable:
-    """An append-only Parquet table written one micro-batch folder at a time."""
+    """An append-only Parquet table written one micro-batch at a time.
 
-    def __init__(self, path: str, schema: T.StructType):
+    Rows are partitioned by ``batch`` and, for a numeric key, by key range
+    (``key_range`` = key div ``range_width``). A micro-batch overwrites only
+    its own partitions, so a replay replaces its earlier output; a lookup of
+    keys written by earlier micro-batches reads only the key ranges it
+    touches.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, key: str | None = None,
+                 range_width: int = KEY_RANGE_WIDTH):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.key = key
+        self.range_width = int(range_width)
+
+    def _parts(self) -> list[str]:
+        return ([KEY_RANGE] if self.key else []) + [BATCH]
 
-    def _with_batch(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
+    def _full_schema(self) -> T.StructType:
+        extra = [T.StructField(p, T.LongType()) for p in self._parts()]
+        return T.StructType(self.schema.fields + extra)
+
+    def _key_range(self):
+        return F.floor(F.col(self.key) / F.lit(self.range_width)).cast("long")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/{BATCH}={int(batch_id)}")
+        out = df.select(*self.schema.fieldNames())
+        if self.key:
+            out = out.withColumn(KEY_RANGE, self._key_range())
+        out = out.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self._parts()).parquet(self.path))
 
     def read_all(self, spark: SparkSession) -> DataFrame:
         if not storage.exists(spark, self.path):
-            return spark.createDataFrame([], self._with_batch())
-        return spark.read.schema(self._with_batch()).parquet(self.path)
+            return spark.createDataFrame([], self._full_schema())
+        return spark.read.schema(self._full_schema()).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.read_all(spark).drop(BATCH)
+        return self.read_all(spark).drop(*self._parts())
 
     def has_earlier(self, spark: SparkSession, batch_id: int) -> bool:
-        for name in storage.list_dirs(spark, self.path):
-            if name.startswith(f"{BATCH}=") and int(name.split("=", 1)[1]) < int(batch_id):
-                return True
-        return False
+        pattern = f"{self.path}/{KEY_RANGE}=*/{BATCH}=*" if self.key else f"{self.path}/{BATCH}=*"
+        return any(int(name.split("=", 1)[1]) < int(batch_id)
+                   for name in storage.glob_names(spark, pattern))
 
     def earlier(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Rows of batches before ``batch_id`` (a replay ignores its own output)."""
-        return self.read_all(spark).where(F.col(BATCH) < int(batch_id)).drop(BATCH)
+        return self.read_all(spark).where(F.col(BATCH) < int(batch_id))
 
     def unseen(self, df: DataFrame, key: str, batch_id: int) -> DataFrame:
         """Rows of ``df`` whose ``key`` no earlier batch wrote.
 
-        With few keys in the micro-batch, they become an IN filter that the
-        Parquet scan uses to skip row groups; otherwise a key-range filter.
+        The lookup reads only the key ranges present in the micro-batch
+        (partition pruning); with few keys they also become an IN filter
+        that skips row groups.
         """
         spark = df.sparkSession
         if not self.has_earlier(spark, batch_id):
@@ -88,13 +111,14 @@ class BatchTable:
         n = keys.count()
         if n == 0:
             return df
-        seen = self.earlier(spark, batch_id).select(key)
+        seen = self.earlier(spark, batch_id)
+        if self.key == key:
+            ranges = [r[0] for r in keys.select(
+                F.floor(F.col(key) / F.lit(self.range_width)).cast("long")).distinct().collect()]
+            seen = seen.where(F.col(KEY_RANGE).isin(ranges))
         if n <= LOOKUP_MAX_KEYS:
             seen = seen.where(F.col(key).isin([r[0] for r in keys.collect()]))
-        else:
-            lo, hi = keys.agg(F.min(key), F.max(key)).first()
-            seen = seen.where(F.col(key).between(lo, hi))
-        return df.join(seen.distinct(), key, "left_anti")
+        return df.join(seen.select(key).distinct(), key, "left_anti")
 
 
 class Snapshots:

@@ -80,7 +80,7 @@ def alert_stream(telemetry: DataFrame, reasons: DataFrame, start_after: int = 0,
 
 
 def alerts_table(path: str) -> io.BatchTable:
-    return io.BatchTable(path, AL.ALERT_SCHEMA)
+    return io.BatchTable(path, AL.ALERT_SCHEMA, key="event_id")
 
 
 def start_monitor(spark: SparkSession, source: str, reasons: DataFrame, alerts_path: str,

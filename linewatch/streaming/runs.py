@@ -38,7 +38,7 @@ def breakdown_alerts(spark: SparkSession, root: str) -> DataFrame:
     _drain(feeds.start_breakdown_alerts(
         spark, io.table_glob(root, "machine_telemetry"), T.reasons(spark, root),
         f"{base}/alerts", f"{base}/checkpoint", available_now=True))
-    return io.BatchTable(f"{base}/alerts", feeds.BREAKDOWN_SCHEMA).read(spark)
+    return io.BatchTable(f"{base}/alerts", feeds.BREAKDOWN_SCHEMA, key="event_id").read(spark)
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +47,7 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     _drain(feeds.start_quality_gate(
         spark, io.table_glob(root, "machine_telemetry"), T.reasons(spark, root),
         f"{base}/passed", f"{base}/quarantine", f"{base}/checkpoint", available_now=True))
-    return io.BatchTable(f"{base}/passed", feeds.ENRICHED_SCHEMA).read(spark)
+    return io.BatchTable(f"{base}/passed", feeds.ENRICHED_SCHEMA, key="event_id").read(spark)
 
 
 def recent_feed(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -75,8 +75,8 @@ def inbox_ingest(spark: SparkSession, root: str) -> DataFrame:
     _drain(ingest.start_ingest(
         spark, io.table_glob(root, "telemetry_inbox"), T.reasons(spark, root),
         T.telemetry(spark, root), f"{base}/telemetry", f"{base}/quarantine",
-        f"{base}/ledger", f"{base}/checkpoint", available_now=True))
-    return io.BatchTable(f"{base}/telemetry", S.TELEMETRY).read(spark)
+        f"{base}/checkpoint", available_now=True))
+    return io.BatchTable(f"{base}/telemetry", S.TELEMETRY, key="event_id").read(spark)
 
 
 BREAKDOWN_ALERTS_SQL = """

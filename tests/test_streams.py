@@ -70,9 +70,9 @@ def test_quality_gate_and_breakdowns(spark, reasons, scratch):
                                     f"{scratch}/chk1", available_now=True, max_files_per_trigger=1))
     _drain(feeds.start_breakdown_alerts(spark, src, reasons, f"{scratch}/bd", f"{scratch}/chk2",
                                         available_now=True, max_files_per_trigger=1))
-    ok = io.BatchTable(f"{scratch}/ok", feeds.ENRICHED_SCHEMA).read(spark)
-    q = io.BatchTable(f"{scratch}/q", feeds.ENRICHED_SCHEMA).read(spark)
-    bd = io.BatchTable(f"{scratch}/bd", feeds.BREAKDOWN_SCHEMA).read(spark)
+    ok = io.BatchTable(f"{scratch}/ok", feeds.ENRICHED_SCHEMA, key="event_id").read(spark)
+    q = io.BatchTable(f"{scratch}/q", feeds.ENRICHED_SCHEMA, key="event_id").read(spark)
+    bd = io.BatchTable(f"{scratch}/bd", feeds.BREAKDOWN_SCHEMA, key="event_id").read(spark)
     assert sorted(r.event_id for r in ok.collect()) == [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 13, 14]
     assert [r.event_id for r in q.collect()] == [15]
     assert sorted(r.event_id for r in bd.collect()) == [3, 7, 9, 11]
@@ -103,7 +103,7 @@ def test_start_after_keeps_cursor(spark, scratch):
     _drain(feeds.start_after_history(spark, f"{land}/*", out, chk, available_now=True))
     _land(tel.where("event_id > 10").unionByName(tel.where("event_id = 4")), land, "b")
     _drain(feeds.start_after_history(spark, f"{land}/*", out, chk, available_now=True))
-    got = io.BatchTable(out, S.TELEMETRY).read(spark)
+    got = io.BatchTable(out, S.TELEMETRY, key="event_id").read(spark)
     assert sorted(r.event_id for r in got.collect()) == [11, 12, 13, 14, 15]
 
 
@@ -121,3 +121,28 @@ def test_maintenance_equals_refresh(spark, reasons, standards, scratch):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     runs = spark.read.schema(S.RUN_LOG).parquet(log).collect()
     assert len(runs) == 2 and all(r.status == "SUCCESS" for r in runs)
+
+
+def test_ingest_stream_drops_repeats_across_batches(spark, reasons, scratch):
+    import datetime as dt
+    from linewatch.streaming import ingest
+    when = dt.datetime(2024, 6, 15, 12, 0, tzinfo=dt.timezone.utc)
+    # Made-up gateway messages: "a" is delivered twice in one micro-batch with
+    # changed content (the smaller inbox_id wins), "b" again in a later one.
+    msg = '{{"line_id":"L1","machine_id":"M1","cycle_time_sec":{c},"status_code":1}}'
+    first = [(1, when, "gw", "a", msg.format(c=1)), (2, when, "gw", "b", msg.format(c=2)),
+             (3, when, "gw", "a", msg.format(c=9)), (4, when, "gw", "c", '{"line_id":1}')]
+    later = [(5, when, "gw", "b", msg.format(c=7)), (6, when, "gw", "d", msg.format(c=4))]
+    land = f"{scratch}/inbox"
+    spark.createDataFrame(first, S.INBOX).coalesce(1).write.parquet(f"{land}/a")
+    stored = telemetry_df(spark, [(100, "L", "M", "2024-01-01 08:00:00", "1.00", 1, 0, 1)])
+    args = dict(telemetry_path=f"{scratch}/tel", quarantine_path=f"{scratch}/q",
+                checkpoint=f"{scratch}/chk", available_now=True)
+    _drain(ingest.start_ingest(spark, f"{land}/*", reasons, stored, **args))
+    spark.createDataFrame(later, S.INBOX).coalesce(1).write.parquet(f"{land}/b")
+    _drain(ingest.start_ingest(spark, f"{land}/*", reasons, stored, **args))
+    got = io.BatchTable(f"{scratch}/tel", S.TELEMETRY, key="event_id").read(spark).collect()
+    assert sorted((r.event_id, str(r.cycle_time_sec)) for r in got) == [
+        (101, "1.00"), (102, "2.00"), (103, "4.00")]
+    q = io.BatchTable(f"{scratch}/q", ingest.QUARANTINE_SCHEMA, key="inbox_id").read(spark)
+    assert [(r.inbox_id, r.field) for r in q.collect()] == [(4, "line_id")]
