@@ -58,9 +58,14 @@ def summary_violations(mart: DataFrame) -> DataFrame:
     return per_key.select(*S.MART_KEY, F.explode(broken).alias("rule"), "rows")
 
 
-def bad_rows(rows: DataFrame) -> DataFrame:
-    """Computed mart rows that would break the summary constraints."""
+def breaks_constraints() -> Column:
+    """True for a mart row with a NULL measure or an out-of-range value."""
     null_measure = F.greatest(*[F.col(c).isNull() for c in S.OEE_COLUMNS])
     pct = F.greatest(*[F.abs(c) >= S.PCT_LIMIT for c in S.MART_PCTS])
     sec = F.greatest(*[F.abs(c) >= S.SECONDS_LIMIT for c in S.MART_SECONDS])
-    return rows.where(null_measure | F.coalesce(pct, F.lit(False)) | F.coalesce(sec, F.lit(False)))
+    return null_measure | F.coalesce(pct, F.lit(False)) | F.coalesce(sec, F.lit(False))
+
+
+def bad_rows(rows: DataFrame) -> DataFrame:
+    """Computed mart rows that would break the summary constraints."""
+    return rows.where(breaks_constraints())

@@ -103,11 +103,12 @@ def refresh_summary(spark: SparkSession, computed: DataFrame, summary_path: str,
         computed.select(*S.OEE_COLUMNS).withColumn("created_at", F.lit(start).cast("timestamp")) \
             .write.parquet(fresh_path)
         fresh = spark.read.schema(S.SUMMARY).parquet(fresh_path)
-        bad = C.bad_rows(fresh).count()
+        tally = fresh.agg(F.count(F.lit(1)).alias("rows"),
+                          F.count(F.when(C.breaks_constraints(), 1)).alias("bad")).first()
+        rows, bad = int(tally["rows"]), int(tally["bad"])
         if bad:
             raise SummaryConstraintError(
                 f"{bad} computed rows have a NULL measure or an out-of-range value")
-        rows = fresh.count()
         merged_path = storage.staging_path(stage_root, "merged")
         staged_paths.append(merged_path)
         merge_rows(read_summary(spark, summary_path), fresh).write.parquet(merged_path)

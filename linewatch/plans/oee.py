@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from linewatch import schemas as S
 from linewatch.operators import events as E
 from linewatch.operators import oee as O
 from linewatch.sources import tables as T

@@ -13,7 +13,7 @@ from linewatch.operators import events as E
 from linewatch.operators import status as ST
 from linewatch.plans import mart
 from linewatch.streaming import feeds, io, maintenance, monitor
-from test_golden import ALERT_EVENTS, EVENTS, EXPECTED_ALERTS, alert_telemetry
+from test_golden import EVENTS, EXPECTED_ALERTS, alert_telemetry
 
 
 def _drain(q):
