@@ -10,8 +10,13 @@ machine's events into *ranges* of ``range_width`` consecutive event ids:
 2. each range is summarised to one row, and a window over those small
    summaries, partitioned by machine and ordered by range, yields the carry
    each range starts from;
-3. the carry is joined back on (machine, range), whose hash partitioning
-   the big side already has from step 1, so only the summaries shuffle.
+3. the carry (one row per machine and range) is joined back on
+   (machine, range), broadcast when its size is bounded, so the events are
+   not shuffled again.
+
+Because the events feed both the summary and the join, they are written
+once to the shared checkpoint folder (``materialize``) rather than scanned,
+deduped and shuffled twice.
 
 A range holds at most ``range_width`` events of all machines together, so a
 task's share is bounded whatever the skew between machines.
@@ -23,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewatch import schemas as S
+from linewatch.functions.sizing import small_side
+from linewatch.session import materialize
 
 DEFAULT_RANGE_WIDTH = 1_000_000
 RANGE = "_range"
@@ -58,12 +65,13 @@ def _over_ranges(frame_end: int):
 
 def _scan_max(df: DataFrame, value: str, out: str, range_width: int,
               inclusive: bool) -> DataFrame:
-    ranged = with_range(df, range_width)
+    # the ranged rows feed the per-range summary and the in-range window
+    ranged = materialize(with_range(df, range_width))
     local = ranged.withColumn("_local", F.max(value).over(_in_range(0 if inclusive else -1)))
     per_range = ranged.groupBy(*S.KEY, RANGE).agg(F.max(value).alias("_range_max"))
     carry = per_range.select(
         *S.KEY, RANGE, F.max("_range_max").over(_over_ranges(-1)).alias("_carry"))
-    joined = local.join(carry, [*S.KEY, RANGE], "left")
+    joined = local.join(small_side(carry), [*S.KEY, RANGE], "left")
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop(
         "_local", "_carry", RANGE)
 
@@ -113,6 +121,8 @@ def reset_counter(df: DataFrame, increment: Column, reset: Column, out: str,
              .withColumn("_n", F.sum("_inc").over(w))
              .withColumn("_n_at_reset", F.max(F.when(F.col("_rst"), F.col("_n"))).over(w))
              .withColumn("_rid", F.max(F.when(F.col("_rst"), F.col("event_id"))).over(w)))
+    # the windowed rows feed the per-range summary and the final join
+    local = materialize(local)
 
     # One row per (machine, range): increments after its last reset, and
     # whether it resets at all.
@@ -141,7 +151,7 @@ def reset_counter(df: DataFrame, increment: Column, reset: Column, out: str,
                    .otherwise(F.col("_s") - F.col("_base"))
     carry = carry.select(*S.KEY, RANGE, carry_value.cast("long").alias("_carry"), "_carry_rid")
 
-    joined = local.join(carry, [*S.KEY, RANGE], "left")
+    joined = local.join(small_side(carry), [*S.KEY, RANGE], "left")
     value = F.when(F.col("_n_at_reset").isNotNull(), F.col("_n") - F.col("_n_at_reset")) \
              .otherwise(F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_n"))
     result = joined.withColumn(out, value.cast("long"))
@@ -163,12 +173,12 @@ def sequence_numbers(df: DataFrame, order_col: str, out: str,
     width = int(range_width)
     ranged = df.withColumn(RANGE, F.floor(F.col(order_col) / F.lit(width)).cast("long")) \
                .repartition(RANGE)
-    local = ranged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(RANGE).orderBy(order_col)))
+    local = materialize(ranged.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(RANGE).orderBy(order_col))))
     counts = local.groupBy(RANGE).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(RANGE, F.coalesce(F.sum("_n").over(
         Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"))
-    joined = local.join(offsets, RANGE, "left")
+    joined = local.join(small_side(offsets), RANGE, "left")
     return joined.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long")).drop(
         RANGE, "_rn", "_offset")

@@ -38,13 +38,16 @@ def scale_settings(shuffle_bytes: int, target_bytes: int = TARGET_PARTITION_BYTE
 
 def build_session(master: str | None = None, app_name: str = "linewatch",
                   shuffle_partitions: int | None = None,
-                  expected_shuffle_bytes: int | None = None) -> SparkSession:
+                  expected_shuffle_bytes: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, and splits skewed join partitions (one machine may carry a large
     share of all telemetry). On a cluster pass ``expected_shuffle_bytes`` so
     the shuffle partition count fits the data (see ``scale_settings``).
+    ``driver_memory`` applies when this call starts the JVM; in local mode
+    it is the memory of every task.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -58,6 +61,8 @@ def build_session(master: str | None = None, app_name: str = "linewatch",
     )
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if expected_shuffle_bytes:
         for key, value in scale_settings(expected_shuffle_bytes).items():
             builder = builder.config(key, value)
@@ -88,6 +93,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    read it back.
+
+    For a DataFrame consumed by two branches of one plan (Spark does not
+    reuse such a subtree's shuffles), so its inputs are scanned, deduped and
+    shuffled once. The copy is columnar and compressed, survives lost
+    executors (it is on shared storage) and has no lineage behind it. It
+    stays under ``<checkpoint>/_staging`` with the run's other staged data.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/_staging/materialized-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
