@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linewatch import schemas as S
 from linewatch.functions import oee as X
 from linewatch.functions.sizing import small_side
-from linewatch.functions.timecols import utc_hour
+from linewatch.functions.timecols import utc_date, utc_hour
 
 def _seconds_where(cond: Column) -> Column:
     # An event failing the condition contributes an exact 0.00.
@@ -110,3 +110,33 @@ def touched_hours(joined_new: DataFrame) -> DataFrame:
     """Machine-hours that the given (new) joined events fall into."""
     return (with_hour(joined_new).groupBy(*S.MART_KEY)
             .agg(F.count(F.lit(1)).alias("new_events")))
+
+
+def loss_breakdown(joined: DataFrame, standards: DataFrame) -> DataFrame:
+    """Per machine and UTC day, where the scheduled time went (seconds).
+
+    From each machine-hour: availability loss is unplanned downtime; speed
+    loss is operating time beyond the ideal time of what was produced (never
+    negative); quality loss is the ideal time spent on defective units;
+    valuable time is the ideal time of good units. Planned and idle time are
+    reported apart, as they are excluded from availability. Exact decimals.
+    """
+    hours = with_hour(joined).groupBy(*S.MART_KEY).agg(*unit_aggregates(), *state_aggregates())
+    std = standards.select("machine_id", "ideal_cycle_time_sec").where(
+        F.col("ideal_cycle_time_sec").isNotNull())
+    ideal = F.coalesce(F.col("ideal_cycle_time_sec"), F.lit(Decimal(S.DEFAULT_IDEAL_SEC)))
+    h = hours.join(small_side(std), "machine_id", "left").withColumn("_ideal", ideal)
+    produced = F.coalesce(F.col("total_produced_units"), F.lit(0))
+    speed = F.greatest(F.col("operating_time_sec") - F.col("_ideal") * produced,
+                       F.lit(Decimal("0.00")))
+    per_hour = h.select(
+        utc_date("hour_bucket").alias("day"), *S.KEY,
+        "operating_time_sec", "planned_downtime_sec", "idle_time_sec",
+        F.col("unplanned_downtime_sec").alias("availability_loss_sec"),
+        speed.alias("speed_loss_sec"),
+        (F.col("_ideal") * F.coalesce(F.col("total_defect_units"), F.lit(0))).alias("quality_loss_sec"),
+        (F.col("_ideal") * F.coalesce(F.col("total_good_units"), F.lit(0))).alias("valuable_sec"))
+    sums = ["operating_time_sec", "planned_downtime_sec", "idle_time_sec", "availability_loss_sec",
+            "speed_loss_sec", "quality_loss_sec", "valuable_sec"]
+    return per_hour.groupBy("day", *S.KEY).agg(
+        *[F.sum(c).cast("decimal(18,2)").alias(c) for c in sums])

@@ -53,6 +53,11 @@ def touched_hours(spark: SparkSession, root: str, last_id: int = 0) -> DataFrame
     return O.touched_hours(E.joined_events(tel, T.reasons(spark, root), OEE_INPUT))
 
 
+def oee_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine and UTC day: availability, speed and quality losses in seconds."""
+    return O.loss_breakdown(_joined(spark, root), T.standards(spark, root))
+
+
 # Reference SQL (DuckDB) for hourly_oee. Percentages are integer hundredths
 # rounded half away from zero, because DuckDB divides decimals as doubles.
 HOURLY_OEE_SQL = """
@@ -128,3 +133,28 @@ SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour_bucket, line_id, machin
 FROM (SELECT DISTINCT * FROM machine_telemetry WHERE event_id > 0) t
 JOIN downtime_reasons r USING (status_code) GROUP BY ALL
 """
+
+OEE_LOSSES_SQL = """
+WITH j AS (
+  SELECT DISTINCT t.*, r.category FROM machine_telemetry t JOIN downtime_reasons r USING (status_code)),
+h AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour_bucket, line_id, machine_id,
+    sum(good_units)::BIGINT AS good, sum(defect_units)::BIGINT AS defect,
+    sum(good_units::BIGINT + defect_units::BIGINT)::BIGINT AS produced,
+    sum(CASE WHEN status_code = 1 THEN cycle_time_sec ELSE 0 END) AS op,
+    sum(CASE WHEN category = 'Unplanned Downtime' THEN cycle_time_sec ELSE 0 END) AS unplanned,
+    sum(CASE WHEN category = 'Planned Maintenance' THEN cycle_time_sec ELSE 0 END) AS planned,
+    sum(CASE WHEN category = 'Idle' THEN cycle_time_sec ELSE 0 END) AS idle
+  FROM j GROUP BY ALL),
+x AS (
+  SELECT h.*, coalesce(s.ideal_cycle_time_sec, 10.00) AS ideal
+  FROM h LEFT JOIN (SELECT * FROM machine_standards WHERE ideal_cycle_time_sec IS NOT NULL) s
+    USING (machine_id))
+SELECT CAST(hour_bucket AS DATE) AS day, line_id, machine_id,
+  sum(op)::DECIMAL(18,2) AS operating_time_sec, sum(planned)::DECIMAL(18,2) AS planned_downtime_sec,
+  sum(idle)::DECIMAL(18,2) AS idle_time_sec, sum(unplanned)::DECIMAL(18,2) AS availability_loss_sec,
+  sum(greatest(op - ideal * coalesce(produced, 0), 0))::DECIMAL(18,2) AS speed_loss_sec,
+  sum(ideal * coalesce(defect, 0))::DECIMAL(18,2) AS quality_loss_sec,
+  sum(ideal * coalesce(good, 0))::DECIMAL(18,2) AS valuable_sec
+FROM x GROUP BY ALL
+"""
