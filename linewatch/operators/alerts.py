@@ -49,10 +49,13 @@ def alert_counts(alerts: DataFrame) -> DataFrame:
 
 
 def hourly_alert_counts(alerts: DataFrame) -> DataFrame:
-    return (alerts.withColumn("hour_bucket", utc_hour("timestamp"))
-            .groupBy("hour_bucket", "line_id", "alert_type")
-            .agg(F.count(F.lit(1)).alias("alerts"),
-                 F.countDistinct("machine_id").alias("machines")))
+    """Alerts per line, UTC hour and type, and the machines raising them
+    (counted per machine first, then per line: no distinct expansion)."""
+    per_machine = (alerts.withColumn("hour_bucket", utc_hour("timestamp"))
+                   .groupBy("hour_bucket", "line_id", "alert_type", "machine_id")
+                   .agg(F.count(F.lit(1)).alias("alerts")))
+    return per_machine.groupBy("hour_bucket", "line_id", "alert_type").agg(
+        F.sum("alerts").alias("alerts"), F.count(F.lit(1)).alias("machines"))
 
 
 def longest_streaks(streaked: DataFrame) -> DataFrame:

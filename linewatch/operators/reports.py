@@ -49,10 +49,18 @@ def downtime_losses(joined: DataFrame) -> DataFrame:
 
 
 def line_hourly_output(joined: DataFrame) -> DataFrame:
-    return (joined.withColumn("hour_bucket", utc_hour("timestamp"))
-            .groupBy("hour_bucket", "line_id")
-            .agg(F.count(F.lit(1)).alias("cycles"),
-                 F.countDistinct("machine_id").alias("machines"), *_units()))
+    """Cycles, machines and units per line and UTC hour.
+
+    Aggregated per machine first and then per line, so counting distinct
+    machines needs no row-duplicating expansion and both steps combine
+    map-side before their shuffles.
+    """
+    per_machine = (joined.withColumn("hour_bucket", utc_hour("timestamp"))
+                   .groupBy("hour_bucket", "line_id", "machine_id")
+                   .agg(F.count(F.lit(1)).alias("cycles"), *_units()))
+    return per_machine.groupBy("hour_bucket", "line_id").agg(
+        F.sum("cycles").alias("cycles"), F.count(F.lit(1)).alias("machines"),
+        F.sum("good").alias("good"), F.sum("defect").alias("defect"))
 
 
 def machine_activity(events: DataFrame) -> DataFrame:
@@ -98,10 +106,12 @@ def missing_standards(events: DataFrame, standards: DataFrame) -> DataFrame:
     tagged = events.select("event_id", "machine_id", "line_id").join(
         small_side(std), "machine_id", "left")
     missing = tagged.where(~F.coalesce("_has_value", F.lit(False)))
-    return missing.groupBy("machine_id").agg(
+    per_line = missing.groupBy("machine_id", "line_id").agg(
+        F.max("_has_row").alias("_has_row"), F.count(F.lit(1)).alias("events"))
+    return per_line.groupBy("machine_id").agg(
         F.when(F.max("_has_row").isNull(), "no_row").otherwise("null_value").alias("reason"),
-        F.count(F.lit(1)).alias("events"),
-        F.countDistinct("line_id").alias("lines"))
+        F.sum("events").alias("events"),
+        F.count(F.lit(1)).alias("lines"))
 
 
 def unjoined_events(events: DataFrame, reasons: DataFrame) -> DataFrame:

@@ -80,3 +80,9 @@ def test_scale_settings():
     conf = scale_settings(20 * (1 << 40))
     assert int(conf["spark.sql.shuffle.partitions"]) == 81920
     assert int(scale_settings(1)["spark.sql.shuffle.partitions"]) == 8
+
+
+def test_distinct_machine_counts_without_expand(spark, sf001):
+    for df in (reports.line_hourly_output(spark, sf001), reports.missing_standards(spark, sf001),
+               alerts.hourly_alert_counts(spark, sf001)):
+        assert "Expand" not in _plan(df)
