@@ -67,10 +67,15 @@ def machine_type_oee(mart: DataFrame, standards: DataFrame) -> DataFrame:
     types = standards.select("machine_id", "machine_type")
     typed = mart.join(small_side(types), "machine_id", "left").withColumn(
         "machine_type", F.coalesce("machine_type", F.lit("UNKNOWN")))
-    return typed.groupBy("machine_type").agg(
-        F.count(F.lit(1)).alias("hours"),
-        F.countDistinct("line_id", "machine_id").alias("machines"),
-        X.exact_mean_pct("oee_pct").alias("avg_oee"))
+    # per machine first, then per type: distinct machines without expansion
+    per_machine = typed.groupBy("machine_type", *S.KEY).agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("oee_pct").alias("oee_sum"))
+    total = F.sum("oee_sum").cast("decimal(22,2)")
+    hours = F.sum("hours")
+    return per_machine.groupBy("machine_type").agg(
+        hours.alias("hours"), F.count(F.lit(1)).alias("machines"),
+        F.round(F.try_divide(total, hours.cast("decimal(12,0)")), 2)
+        .try_cast("decimal(5,2)").alias("avg_oee"))
 
 
 def worst_oee_hours(mart: DataFrame, k: int = 10) -> DataFrame:

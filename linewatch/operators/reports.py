@@ -100,12 +100,17 @@ def late_arrivals(tel: DataFrame, threshold_us: int = MICROS_PER_HOUR,
 
 
 def missing_standards(events: DataFrame, standards: DataFrame) -> DataFrame:
-    """Machine ids with no standard row, or a row with a NULL ideal time."""
+    """Machine ids with no standard row, or a row with a NULL ideal time.
+
+    ``events`` may hold verbatim copies: the standards are joined (broadcast)
+    and the covered machines dropped first, so only the events of machines
+    without a usable standard reach the dedupe shuffle.
+    """
     std = standards.select("machine_id", F.lit(True).alias("_has_row"),
                            F.col("ideal_cycle_time_sec").isNotNull().alias("_has_value"))
     tagged = events.select("event_id", "machine_id", "line_id").join(
         small_side(std), "machine_id", "left")
-    missing = tagged.where(~F.coalesce("_has_value", F.lit(False)))
+    missing = tagged.where(~F.coalesce("_has_value", F.lit(False))).distinct()
     per_line = missing.groupBy("machine_id", "line_id").agg(
         F.max("_has_row").alias("_has_row"), F.count(F.lit(1)).alias("events"))
     return per_line.groupBy("machine_id").agg(
@@ -115,10 +120,15 @@ def missing_standards(events: DataFrame, standards: DataFrame) -> DataFrame:
 
 
 def unjoined_events(events: DataFrame, reasons: DataFrame) -> DataFrame:
-    """Per machine, events whose status is NULL or not a known code."""
+    """Per machine, events whose status is NULL or not a known code.
+
+    ``events`` (with event_id) may hold verbatim copies: the known codes are
+    joined (broadcast) and dropped first, so only the rare unjoined events
+    reach the dedupe shuffle.
+    """
     known = reasons.select("status_code", F.lit(True).alias("_known"))
     tagged = events.join(small_side(known), "status_code", "left")
-    lost = tagged.where(F.col("_known").isNull())
+    lost = tagged.where(F.col("_known").isNull()).drop("_known").distinct()
     return lost.groupBy(*S.KEY).agg(
         F.count(F.when(F.col("status_code").isNull(), 1)).alias("null_status"),
         F.count(F.when(F.col("status_code").isNotNull(), 1)).alias("unknown_status"),

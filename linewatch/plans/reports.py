@@ -82,15 +82,14 @@ def late_arrivals(spark: SparkSession, root: str, threshold_us: int = MICROS_PER
 
 def missing_standards(spark: SparkSession, root: str) -> DataFrame:
     """Machine ids falling back to the default ideal cycle time."""
-    ev = E.distinct_events(T.telemetry(spark, root), ["event_id", "machine_id", "line_id"])
+    ev = T.telemetry(spark, root).select("event_id", "machine_id", "line_id")
     return R.missing_standards(ev, T.standards(spark, root))
 
 
 def unjoined_events(spark: SparkSession, root: str) -> DataFrame:
     """Per machine, events lost to status-joined reports (NULL or unknown status)."""
-    ev = E.distinct_events(T.telemetry(spark, root),
-                           ["line_id", "machine_id", "status_code", "good_units",
-                            "defect_units"])
+    ev = T.telemetry(spark, root).select("event_id", "line_id", "machine_id", "status_code",
+                                         "good_units", "defect_units")
     return R.unjoined_events(ev, T.reasons(spark, root))
 
 
