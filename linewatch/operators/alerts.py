@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linewatch import schemas as S
 from linewatch.functions import alerts as A
+from linewatch.functions.sizing import small_side
 from linewatch.functions.timecols import utc_hour
 from linewatch.operators import scans
+from linewatch.session import materialize
 
 ALERT_COLUMNS = ["event_id", "line_id", "machine_id", "timestamp", "status_name", "category",
                  "alert_type", "severity", "streak", "message"]
@@ -99,20 +101,42 @@ def downtime_runs(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDT
     """Collapse consecutive joined events of one non-running status per machine.
 
     A run starts where the status differs from the machine's previous joined
-    event. The previous event is the max of (event_id, status) over smaller
-    ids; the run is named by a running max of run-start ids. Both are
-    range-split scans, so a busy machine's history is never in one task.
+    event and is named by its first event_id. One range-split scan: inside a
+    (machine, event-id range) window, ``lag`` finds the starts of all but the
+    range's first event and a running max names their runs; a per-range
+    summary (first and last status, latest start) is carried across ranges
+    to decide the first event and to name runs that began in earlier ranges.
     """
     ev = joined.select(*S.KEY, "event_id", "timestamp", "cycle_time_sec", "status_code",
                        "status_name", "category")
-    ev = ev.withColumn("_pair", F.struct("event_id", "status_code"))
-    prev = scans.max_before(ev, "_pair", "_prev", range_width=range_width)
-    starts = prev.withColumn("_start", F.when(
-        F.col("_prev").isNull()
-        | ~F.col("_prev.status_code").eqNullSafe(F.col("status_code")),
-        F.col("event_id"))).drop("_pair", "_prev")
-    runs = scans.running_max(starts, "_start", "_run", range_width=range_width)
-    stops = runs.where(F.col("status_code") != S.RUNNING_CODE)
+    ranged = scans.with_range(ev, range_width)
+    w = Window.partitionBy(*S.KEY, scans.RANGE).orderBy("event_id")
+    prev = F.lag("status_code").over(w)
+    inner_start = F.when(prev.isNotNull() & ~prev.eqNullSafe(F.col("status_code")),
+                         F.col("event_id"))
+    local = materialize(ranged.withColumn("_is_first", prev.isNull())
+                        .withColumn("_inner_run", F.max(inner_start).over(
+                            w.rowsBetween(Window.unboundedPreceding, 0))))
+    per_range = local.groupBy(*S.KEY, scans.RANGE).agg(
+        F.min(F.struct("event_id", "status_code")).alias("_first"),
+        F.max(F.struct("event_id", "status_code")).alias("_last"),
+        F.max("_inner_run").alias("_inner_max"))
+    before = (Window.partitionBy(*S.KEY).orderBy(scans.RANGE)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    summary = per_range.withColumn("_prev_last", F.max("_last").over(before))
+    first_starts = F.col("_prev_last").isNull() \
+        | ~F.col("_prev_last.status_code").eqNullSafe(F.col("_first.status_code"))
+    summary = summary.withColumn(
+        "_range_max_start", F.greatest("_inner_max", F.when(first_starts, F.col("_first.event_id"))))
+    carry = summary.select(
+        *S.KEY, scans.RANGE, first_starts.alias("_first_starts"),
+        F.col("_first.event_id").alias("_first_id"),
+        F.max("_range_max_start").over(before).alias("_carry_run"))
+    tagged = local.join(small_side(carry), [*S.KEY, scans.RANGE], "left")
+    run = F.coalesce(F.col("_inner_run"),
+                     F.when(F.col("_first_starts"), F.col("_first_id")),
+                     F.col("_carry_run"))
+    stops = tagged.withColumn("_run", run).where(F.col("status_code") != S.RUNNING_CODE)
     return stops.groupBy(*S.KEY, "_run").agg(
         F.first("status_code").alias("status_code"),
         F.first("status_name").alias("status_name"),

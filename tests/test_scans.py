@@ -58,3 +58,31 @@ def test_sequence_numbers_are_ranks(spark, ids, width):
     df = spark.createDataFrame([(i,) for i in ids], "inbox_id long")
     got = {r.inbox_id: r.n for r in scans.sequence_numbers(df, "inbox_id", "n", width).collect()}
     assert got == {i: k + 1 for k, i in enumerate(sorted(ids))}
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 1), st.integers(1, 3)), min_size=1, max_size=30),
+       st.integers(1, 5))
+def test_downtime_runs_match_loop(spark, events, width):
+    import datetime as dt
+    from decimal import Decimal
+    from linewatch.operators import alerts as AL
+    rows = [(i + 1, "L", f"M{m}", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
+             Decimal("1.00"), code, "s", "c") for i, (m, code) in enumerate(events)]
+    df = spark.createDataFrame(rows, "event_id long, line_id string, machine_id string, "
+                                     "timestamp timestamp, cycle_time_sec decimal(6,2), "
+                                     "status_code int, status_name string, category string")
+    got = sorted((r.machine_id, r.first_event_id, r.last_event_id, r.events, r.status_code)
+                 for r in AL.downtime_runs(df, width).collect())
+    want, open_run, last = [], {}, {}
+    for eid, _, machine, _, _, code, _, _ in rows:
+        if last.get(machine) != code:
+            if machine in open_run and open_run[machine][4] != 1:
+                want.append(open_run[machine])
+            open_run[machine] = [machine, eid, eid, 0, code]
+        run = open_run[machine]
+        run[2], run[3] = eid, run[3] + 1
+        last[machine] = code
+    want += [r for r in open_run.values() if r[4] != 1]
+    want = sorted((m, a, b, n, c) for m, a, b, n, c in want)
+    assert got == want
