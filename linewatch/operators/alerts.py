@@ -98,7 +98,12 @@ def spike_episodes(streaked: DataFrame,
 
 
 def downtime_runs(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH) -> DataFrame:
-    """Collapse consecutive joined events of one non-running status per machine.
+    """Collapse consecutive joined events of one non-running status per machine."""
+    return collapse_runs(tag_runs(joined, range_width))
+
+
+def tag_runs(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH) -> DataFrame:
+    """Distinct joined events, each with ``_run``: the first event_id of its run.
 
     A run starts where the status differs from the machine's previous joined
     event and is named by its first event_id. One range-split scan: inside a
@@ -136,7 +141,12 @@ def downtime_runs(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDT
     run = F.coalesce(F.col("_inner_run"),
                      F.when(F.col("_first_starts"), F.col("_first_id")),
                      F.col("_carry_run"))
-    stops = tagged.withColumn("_run", run).where(F.col("status_code") != S.RUNNING_CODE)
+    return tagged.withColumn("_run", run).select(*ev.columns, "_run")
+
+
+def collapse_runs(tagged: DataFrame) -> DataFrame:
+    """One row per run of a non-running status, from ``tag_runs`` output."""
+    stops = tagged.where(F.col("status_code") != S.RUNNING_CODE)
     return stops.groupBy(*S.KEY, "_run").agg(
         F.first("status_code").alias("status_code"),
         F.first("status_name").alias("status_name"),

@@ -154,21 +154,22 @@ def downtime_duration_quantiles(joined: DataFrame) -> DataFrame:
                       F.col("_q")[1].cast("decimal(6,2)").alias("p90"))
 
 
-def stop_frequency(joined: DataFrame, runs: DataFrame) -> DataFrame:
+def stop_frequency(tagged: DataFrame, runs: DataFrame) -> DataFrame:
     """Per machine: operating time, unplanned stops, MTBF and MTTR.
 
-    A stop is one downtime run (consecutive events of one non-running
-    status). MTBF is operating seconds per unplanned stop and MTTR the lost
-    seconds per unplanned stop, both exact and rounded to 2 places; NULL
-    for a machine without unplanned stops.
+    ``tagged`` holds the distinct joined events (as tagged with their runs)
+    and ``runs`` the downtime runs collapsed from them, so both aggregates
+    read the same deduplicated rows. A stop is one downtime run
+    (consecutive events of one non-running status). MTBF is operating
+    seconds per unplanned stop and MTTR the lost seconds per unplanned stop,
+    both exact and rounded to 2 places; NULL without unplanned stops.
     """
-    op = joined.where(F.col("status_code") == S.RUNNING_CODE).groupBy(*S.KEY).agg(
-        F.sum("cycle_time_sec").alias("operating_sec"))
+    per_machine = tagged.groupBy(*S.KEY).agg(F.sum(F.when(
+        F.col("status_code") == S.RUNNING_CODE, F.col("cycle_time_sec"))).alias("operating_sec"))
     unplanned = runs.where(F.col("category") == S.UNPLANNED).groupBy(*S.KEY).agg(
         F.count(F.lit(1)).alias("unplanned_stops"),
         F.sum("lost_seconds").alias("unplanned_lost_sec"))
-    machines = joined.select(*S.KEY).distinct()
-    out = machines.join(op, S.KEY, "left").join(unplanned, S.KEY, "left")
+    out = per_machine.join(unplanned, S.KEY, "left")
     stops = F.coalesce(F.col("unplanned_stops"), F.lit(0).cast("long"))
 
     def per_stop(c: str):

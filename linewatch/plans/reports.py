@@ -111,8 +111,8 @@ def stop_frequency(spark: SparkSession, root: str,
                    range_width: int = scans.DEFAULT_RANGE_WIDTH) -> DataFrame:
     """Per machine: operating time, unplanned stops, MTBF and MTTR."""
     joined = E.enrich(T.telemetry(spark, root), T.reasons(spark, root))
-    return R.stop_frequency(E.distinct_events(joined, joined.columns),
-                            AL.downtime_runs(joined, range_width))
+    tagged = AL.tag_runs(joined, range_width)
+    return R.stop_frequency(tagged, AL.collapse_runs(tagged))
 
 
 # Reference SQL (DuckDB). Integer hundredths keep the rounding exact.
