@@ -73,3 +73,28 @@ def newest_distinct(events: DataFrame, n: int, ascending: bool = False) -> DataF
         bound = events.where(F.col("event_id") <= edge) if ascending else \
             events.where(F.col("event_id") >= edge)
     return bound.distinct().orderBy(order).limit(n)
+
+
+def page_after(events: DataFrame, last_id: int, n: int, first_window: int = 4096) -> DataFrame:
+    """The ``n`` rows with the smallest distinct event_ids above ``last_id``.
+
+    Probes id windows (last_id, last_id + w] with w growing fourfold until n
+    distinct ids are found or no event lies beyond the window. Each probe is
+    a range predicate pushed into the Parquet scan, so on a table appended
+    (or compacted) in id order only the row groups near the cursor are read.
+    """
+    n, last_id = int(n), int(last_id)
+    if n <= 0:
+        return events.limit(0)
+    eid = F.col("event_id")
+    w = max(int(first_window), 4 * n)
+    while True:
+        hi = last_id + w
+        window = events.where((eid > last_id) & (eid <= hi))
+        ids = [r.event_id for r in
+               window.select("event_id").distinct().orderBy("event_id").limit(n).collect()]
+        if len(ids) >= n:
+            return window.where(eid <= ids[n - 1]).distinct().orderBy("event_id").limit(n)
+        if events.where(eid > hi).limit(1).count() == 0:
+            return window.distinct().orderBy("event_id").limit(n)
+        w *= 4

@@ -35,9 +35,8 @@ def recent_events(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def events_page(spark: SparkSession, root: str, last_id: int = 0, n: int = 50) -> DataFrame:
     """Keyset page: the next ``n`` joined events after ``last_id``, ascending."""
-    tel = E.after_cursor(T.telemetry(spark, root), last_id)
-    joined = E.enrich(tel, T.reasons(spark, root))
-    return ST.newest_distinct(joined, n, ascending=True).select(*ST.PAGE_COLUMNS)
+    joined = E.enrich(T.telemetry(spark, root), T.reasons(spark, root))
+    return ST.page_after(joined, last_id, n).select(*ST.PAGE_COLUMNS)
 
 
 LATEST_STATUS_SQL = """

@@ -222,3 +222,15 @@ def test_decimal_types(tel, reasons, standards):
     assert types["operating_time_sec"] == "decimal(10,2)"
     assert types["total_produced_units"] == "bigint"
     assert all(isinstance(r.oee_pct, Decimal) for r in got.collect())
+
+
+def test_paging_visits_every_event_once(tel, reasons):
+    joined = E.enrich(tel, reasons)
+    seen, cursor = [], 0
+    while True:
+        page = [r.event_id for r in ST.page_after(joined, cursor, 4, first_window=2).collect()]
+        if not page:
+            break
+        seen += page
+        cursor = page[-1]
+    assert seen == [e[0] for e in EVENTS if e[7] is not None]
