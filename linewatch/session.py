@@ -109,6 +109,37 @@ def materialize(df):
     return spark.read.schema(df.schema).parquet(path)
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers, once per context.
+
+    Jobs whose per-group state step runs in Python workers call this; it
+    zips the package and adds it with ``addPyFile`` (as ``--py-files``
+    would), so executors need no installed copy. Harmless where the package
+    is installed on the cluster already.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    import linewatch
+    pkg_dir = os.path.dirname(os.path.abspath(linewatch.__file__))
+    fd, zpath = tempfile.mkstemp(prefix="linewatch-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zpath, "w") as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(app)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from linewatch import schemas as S
 from linewatch.operators import events as E
 from linewatch.operators import ingest as I
+from linewatch.session import ship_package
 from linewatch.streaming import io
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -49,6 +50,7 @@ def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState):
 
 def first_deliveries(inbox: DataFrame) -> DataFrame:
     """Each device_msg_id's first delivery, once, across all micro-batches."""
+    ship_package(inbox.sparkSession)
     return inbox.groupBy("device_msg_id").applyInPandasWithState(
         _first_delivery, INBOX_DDL, TAKEN_STATE, "append", GroupStateTimeout.NoTimeout)
 

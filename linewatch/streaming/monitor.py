@@ -23,6 +23,7 @@ from linewatch import schemas as S
 from linewatch.functions import alerts as A
 from linewatch.operators import alerts as AL
 from linewatch.operators import events as E
+from linewatch.session import ship_package
 from linewatch.streaming import io
 
 STATE_SCHEMA = "streak long, last_event_id long"
@@ -71,6 +72,7 @@ def make_state_function(start_after: int):
 def alert_stream(telemetry: DataFrame, reasons: DataFrame, start_after: int = 0,
                  threshold: int = A.DEFAULT_SPIKE_THRESHOLD) -> DataFrame:
     """Classified alerts from a telemetry stream (append mode)."""
+    ship_package(telemetry.sparkSession)
     joined = E.enrich(E.after_cursor(telemetry, start_after), reasons)
     ruled = joined.groupBy(*S.KEY).applyInPandasWithState(
         make_state_function(start_after), RULED_SCHEMA, STATE_SCHEMA, "append",
