@@ -43,10 +43,12 @@ def classify(streaked: DataFrame, threshold: int = A.DEFAULT_SPIKE_THRESHOLD) ->
 
 def event_alerts(joined: DataFrame, threshold: int = A.DEFAULT_SPIKE_THRESHOLD,
                  range_width: int = scans.DEFAULT_RANGE_WIDTH) -> DataFrame:
+    """Every joined event classified, with its machine's streak and a message."""
     return classify(with_streaks(joined, range_width), threshold).select(*ALERT_COLUMNS)
 
 
 def alert_counts(alerts: DataFrame) -> DataFrame:
+    """Per machine and alert type: how many alerts occurred."""
     return alerts.groupBy(*S.KEY, "alert_type").agg(F.count(F.lit(1)).alias("alerts"))
 
 

@@ -12,15 +12,18 @@ RUN_COLUMNS = ["log_id", "job_name", "start_time", "end_time", "status", "rows_p
 
 
 def recent_runs(log: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` runs with the highest log_id, newest first (a top-k, no shuffle)."""
     return log.select(*RUN_COLUMNS).orderBy(F.col("log_id").desc()).limit(int(n))
 
 
 def run_durations(log: DataFrame) -> DataFrame:
+    """Each run with its duration in microseconds (NULL for a crashed run)."""
     return log.select("log_id", "job_name", "status", "start_time",
                       micros_between("end_time", "start_time").alias("duration_us"))
 
 
 def daily_run_summary(log: DataFrame) -> DataFrame:
+    """Per job and UTC start day: runs, successes, failures, crashes, rows, slowest."""
     status = F.col("status")
     return (log.withColumn("day", utc_date("start_time"))
             .groupBy("job_name", "day")

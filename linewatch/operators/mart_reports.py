@@ -23,12 +23,14 @@ def _means():
 
 
 def line_benchmark(mart: DataFrame) -> DataFrame:
+    """Per line: units and unweighted mean pillars, best OEE first."""
     agg = mart.groupBy("line_id").agg(
         F.sum("total_produced_units").alias("total_units"), *_means())
     return agg.orderBy(F.col("avg_oee").desc(), "line_id")
 
 
 def machine_benchmark(mart: DataFrame) -> DataFrame:
+    """Per machine: hours, units and unweighted mean pillars, best OEE first."""
     agg = mart.groupBy(*S.KEY).agg(
         F.count(F.lit(1)).alias("hours"),
         F.sum("total_produced_units").alias("total_units"), *_means())
@@ -36,6 +38,7 @@ def machine_benchmark(mart: DataFrame) -> DataFrame:
 
 
 def daily_line_benchmark(mart: DataFrame) -> DataFrame:
+    """Per line and UTC day: hours, units and unweighted mean pillars."""
     return (mart.withColumn("day", utc_date("hour_bucket"))
             .groupBy("day", "line_id")
             .agg(F.count(F.lit(1)).alias("hours"),
@@ -43,6 +46,7 @@ def daily_line_benchmark(mart: DataFrame) -> DataFrame:
 
 
 def hourly_report(mart: DataFrame) -> DataFrame:
+    """Every stored row with a UTC 'YYYY-MM-DD HH:MM' hour, newest first."""
     return mart.orderBy(*_newest_first()).select(
         format_utc_minute("hour_bucket").alias("hour"), *S.KEY,
         F.col("total_produced_units").alias("produced"),
@@ -55,15 +59,18 @@ def hourly_report(mart: DataFrame) -> DataFrame:
 
 
 def oee_trend(mart: DataFrame) -> DataFrame:
+    """OEE series per machine (both key columns kept), newest first."""
     return mart.select(*S.MART_KEY, *S.MART_PCTS, "total_good_units", "total_defect_units",
                        "unplanned_downtime_sec").orderBy(*_newest_first())
 
 
 def mart_overview(mart: DataFrame) -> DataFrame:
+    """Produced units and the four percentages per machine-hour, newest first."""
     return mart.select(*S.MART_KEY, "total_produced_units", *S.MART_PCTS).orderBy(*_newest_first())
 
 
 def machine_type_oee(mart: DataFrame, standards: DataFrame) -> DataFrame:
+    """Per machine type (UNKNOWN without a standard): hours, machines, mean OEE."""
     types = standards.select("machine_id", "machine_type")
     typed = mart.join(small_side(types), "machine_id", "left").withColumn(
         "machine_type", F.coalesce("machine_type", F.lit("UNKNOWN")))

@@ -35,6 +35,7 @@ def line_defect_rate(events: DataFrame) -> DataFrame:
 
 
 def machine_counts(events: DataFrame) -> DataFrame:
+    """Per machine: events and good/defect unit sums (NULL when all are NULL)."""
     return events.groupBy(*S.KEY).agg(F.count(F.lit(1)).alias("event_count"), *_units())
 
 
@@ -64,6 +65,7 @@ def line_hourly_output(joined: DataFrame) -> DataFrame:
 
 
 def machine_activity(events: DataFrame) -> DataFrame:
+    """Per machine: event count, first/last event id and first/last device time."""
     return events.groupBy(*S.KEY).agg(
         F.count(F.lit(1)).alias("events"),
         F.min("event_id").alias("first_event_id"),
@@ -136,6 +138,11 @@ def unjoined_events(events: DataFrame, reasons: DataFrame) -> DataFrame:
 
 
 def cycle_time_quantiles(events: DataFrame) -> DataFrame:
+    """Approximate p50/p90/p99 of positive running cycle times per machine.
+
+    ``percentile_approx`` merges per-partition sketches, so a busy machine
+    is summarised map-side; its rank error is at most n / 10,000.
+    """
     vals = events.where((F.col("status_code") == S.RUNNING_CODE) & (F.col("cycle_time_sec") > 0))
     q = F.percentile_approx("cycle_time_sec", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = vals.groupBy(*S.KEY).agg(F.count(F.lit(1)).alias("events"), q.alias("_q"))
@@ -145,6 +152,7 @@ def cycle_time_quantiles(events: DataFrame) -> DataFrame:
 
 
 def downtime_duration_quantiles(joined: DataFrame) -> DataFrame:
+    """Approximate p50/p90 of positive stop durations per non-running status."""
     vals = joined.where((F.col("status_code") != S.RUNNING_CODE) & (F.col("cycle_time_sec") > 0))
     q = F.percentile_approx("cycle_time_sec", [0.5, 0.9], QUANTILE_ACCURACY)
     agg = vals.groupBy("status_code", "status_name", "category").agg(

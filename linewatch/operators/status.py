@@ -30,11 +30,13 @@ def latest_status(joined: DataFrame) -> DataFrame:
 
 
 def machine_health(latest: DataFrame) -> DataFrame:
+    """Health colour (red/orange/green) and delta text from each latest event."""
     return latest.select(*S.KEY, "event_id", "status_name", "category",
                          A.health().alias("health"), A.health_delta().alias("delta"))
 
 
 def line_health_summary(health: DataFrame) -> DataFrame:
+    """Per line: machines and how many are red, orange and green."""
     h = F.col("health")
     return health.groupBy("line_id").agg(
         F.count(F.lit(1)).alias("machines"),
