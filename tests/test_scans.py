@@ -86,3 +86,27 @@ def test_downtime_runs_match_loop(spark, events, width):
     want += [r for r in open_run.values() if r[4] != 1]
     want = sorted((m, a, b, n, c) for m, a, b, n, c in want)
     assert got == want
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.integers(1, 9), st.integers(1, 4))
+def test_results_ignore_input_partitioning(spark, partitions, width):
+    from conftest import REASON_ROWS, STANDARD_ROWS, telemetry_df
+    from linewatch import schemas as S
+    from linewatch.operators import alerts as AL
+    from linewatch.operators import events as E
+    from linewatch.operators import oee as O
+    from test_golden import EVENTS
+    reasons = spark.createDataFrame(REASON_ROWS, S.REASONS)
+    standards = spark.createDataFrame(STANDARD_ROWS, S.STANDARDS)
+    tel = telemetry_df(spark, EVENTS)
+    spread = tel.unionByName(tel.where("event_id % 3 = 0")).repartition(partitions)
+
+    def oee_rows(df):
+        return sorted(map(tuple, O.hourly_oee(E.joined_events(df, reasons), standards).collect()))
+
+    def streaks(df):
+        return sorted((r.event_id, r.streak) for r in
+                      AL.with_streaks(E.enrich(df, reasons), range_width=width).collect())
+    assert oee_rows(spread) == oee_rows(tel.coalesce(1))
+    assert streaks(spread) == streaks(tel.coalesce(1))
