@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -191,3 +193,35 @@ def stop_frequency(tagged: DataFrame, runs: DataFrame) -> DataFrame:
         .alias("unplanned_lost_sec"),
         per_stop("operating_sec").cast("decimal(18,2)").alias("mtbf_sec"),
         per_stop("unplanned_lost_sec").cast("decimal(18,2)").alias("mttr_sec"))
+
+
+def standards_drift(events: DataFrame, standards: DataFrame,
+                    tolerance_pct: float = 10.0) -> DataFrame:
+    """Per machine_id: observed median running seconds per unit against its standard.
+
+    Per-unit time is cycle_time_sec / (good + defect units) of distinct
+    running events with a positive cycle and at least one unit. The median
+    is approximate (``percentile_approx``, map-side sketches); drift_pct is
+    100 * (median - ideal) / ideal and ``drifted`` flags |drift| above the
+    tolerance, so stale engineering standards can be reviewed.
+    """
+    units = F.col("good_units").cast("long") + F.col("defect_units").cast("long")
+    per_unit = (F.col("cycle_time_sec") / units).cast("decimal(12,4)")
+    vals = events.where((F.col("status_code") == S.RUNNING_CODE)
+                        & (F.col("cycle_time_sec") > 0) & (units > 0))
+    med = vals.groupBy("machine_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.percentile_approx(per_unit, 0.5, QUANTILE_ACCURACY).alias("median_sec_per_unit"))
+    std = standards.select("machine_id", "ideal_cycle_time_sec").where(
+        F.col("ideal_cycle_time_sec").isNotNull())
+    out = med.join(small_side(std), "machine_id", "left")
+    ideal = F.coalesce(F.col("ideal_cycle_time_sec"), F.lit(Decimal(S.DEFAULT_IDEAL_SEC)))
+    # exact: decimal(12,4) median against a decimal(6,2) ideal, rounded once
+    drift = F.round(F.try_divide(
+        (F.col("median_sec_per_unit") - ideal) * F.lit(Decimal("100")), ideal), 2)
+    return out.select(
+        "machine_id", "events", "median_sec_per_unit",
+        ideal.cast("decimal(6,2)").alias("ideal_cycle_time_sec"),
+        F.col("ideal_cycle_time_sec").isNotNull().alias("has_standard"),
+        drift.try_cast("decimal(12,2)").alias("drift_pct"),
+        (F.abs(drift) > F.lit(tolerance_pct)).alias("drifted"))

@@ -115,6 +115,14 @@ def stop_frequency(spark: SparkSession, root: str,
     return R.stop_frequency(tagged, AL.collapse_runs(tagged))
 
 
+def standards_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Machines whose median running seconds per unit drift from their standard."""
+    ev = E.distinct_events(T.telemetry(spark, root),
+                           ["machine_id", "status_code", "cycle_time_sec", "good_units",
+                            "defect_units"])
+    return R.standards_drift(ev, T.standards(spark, root))
+
+
 # Reference SQL (DuckDB). Integer hundredths keep the rounding exact.
 LINE_DEFECT_RATE_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM machine_telemetry),

@@ -61,3 +61,28 @@ def test_risk_model_beats_chance_on_later_hours(spark, data_dir):
     assert scored[0].model_test_auc > 0.55
     machines = {(r.line_id, r.machine_id) for r in scored}
     assert len(machines) == len(scored)
+
+
+def test_standards_drift_median(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.001")
+    con = duckdb.connect()
+    rows = con.execute(
+        f"SELECT machine_id, list(round(cycle_time_sec / (good_units + defect_units), 4) "
+        f"ORDER BY cycle_time_sec / (good_units + defect_units)) FROM "
+        f"(SELECT DISTINCT * FROM '{sf}/machine_telemetry.parquet') WHERE status_code = 1 "
+        f"AND cycle_time_sec > 0 AND good_units + defect_units > 0 GROUP BY ALL").fetchall()
+    exact = dict(rows)
+    got = reports.standards_drift(spark, sf).collect()
+    assert {r.machine_id for r in got} == set(exact)
+    for r in got:
+        values = exact[r.machine_id]
+        assert r.events == len(values)
+        # the engines round the per-unit division at the 4th place differently
+        n, target = len(values), math.ceil(0.5 * len(values))
+        ranks = [i + 1 for i, v in enumerate(values)
+                 if abs(v - float(r.median_sec_per_unit)) <= 0.0001 + 1e-9]
+        assert any(abs(k - target) <= 0.01 * n for k in ranks), r.machine_id
+        ideal = float(r.ideal_cycle_time_sec)
+        want = 100 * (float(r.median_sec_per_unit) - ideal) / ideal
+        assert abs(float(r.drift_pct) - want) <= 0.005 + 1e-9
+        assert r.drifted == (abs(want) > 10.0)
