@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from linewatch import schemas as S
 from linewatch.functions import alerts as A
-from linewatch.functions.sizing import small_side
 from linewatch.functions.timecols import utc_hour
 from linewatch.operators import scans
 from linewatch.session import materialize
@@ -24,15 +23,30 @@ ALERT_SCHEMA = T.StructType(
 
 
 def with_streaks(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH,
-                 start: DataFrame | None = None) -> DataFrame:
+                 columns: list[str] | None = None) -> DataFrame:
     """Add ``_rule`` and ``streak`` (the counter after each event) to joined events.
 
-    ``start`` optionally carries each machine's streak in from earlier history.
+    ``columns`` names the event columns to keep (default all): the scan writes them.
     """
-    ruled = joined.withColumn("_rule", A.rule())
+    ruled = joined.select(*(columns or joined.columns), A.rule().alias("_rule"))
     return scans.reset_counter(ruled, A.increments(), A.resets(), "streak",
-                               range_width=range_width, start=start,
-                               reset_id_out="_last_reset")
+                               range_width=range_width, reset_id_out="_last_reset")
+
+
+def continue_streaks(joined: DataFrame, start: DataFrame) -> DataFrame:
+    """Add ``_rule`` and ``streak`` to one bounded range of joined events.
+
+    ``start`` has each machine's streak before the range (line_id, machine_id,
+    ``start``); others begin at 0. Copies count once. One window per machine,
+    so the range's width bounds what a task sees.
+    """
+    w = Window.partitionBy(*S.KEY).orderBy("event_id").rowsBetween(Window.unboundedPreceding, 0)
+    n = F.sum(A.increments().cast("long")).over(w)
+    counted = joined.distinct().withColumn("_rule", A.rule()).withColumn("_n", n)
+    at_reset = F.max(F.when(A.resets(), F.col("_n"))).over(w)
+    streak = F.col("_n") - F.coalesce("_reset", -F.coalesce("start", F.lit(0)))
+    return (counted.withColumn("_reset", at_reset).join(start, S.KEY, "left")
+            .withColumn("streak", streak.cast("long")).drop("_n", "_reset", "start"))
 
 
 def classify(streaked: DataFrame, threshold: int = A.DEFAULT_SPIKE_THRESHOLD) -> DataFrame:
@@ -121,9 +135,8 @@ def tag_runs(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH) ->
     prev = F.lag("status_code").over(w)
     inner_start = F.when(prev.isNotNull() & ~prev.eqNullSafe(F.col("status_code")),
                          F.col("event_id"))
-    local = materialize(ranged.withColumn("_is_first", prev.isNull())
-                        .withColumn("_inner_run", F.max(inner_start).over(
-                            w.rowsBetween(Window.unboundedPreceding, 0))))
+    local = materialize(ranged.withColumn("_inner_run", F.max(inner_start).over(
+        w.rowsBetween(Window.unboundedPreceding, 0))))
     per_range = local.groupBy(*S.KEY, scans.RANGE).agg(
         F.min(F.struct("event_id", "status_code")).alias("_first"),
         F.max(F.struct("event_id", "status_code")).alias("_last"),
@@ -139,7 +152,7 @@ def tag_runs(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH) ->
         *S.KEY, scans.RANGE, first_starts.alias("_first_starts"),
         F.col("_first.event_id").alias("_first_id"),
         F.max("_range_max_start").over(before).alias("_carry_run"))
-    tagged = local.join(small_side(carry), [*S.KEY, scans.RANGE], "left")
+    tagged = local.join(carry, [*S.KEY, scans.RANGE], "left")
     run = F.coalesce(F.col("_inner_run"),
                      F.when(F.col("_first_starts"), F.col("_first_id")),
                      F.col("_carry_run"))

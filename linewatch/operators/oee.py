@@ -115,10 +115,9 @@ def touched_hours(joined_new: DataFrame) -> DataFrame:
 def loss_breakdown(joined: DataFrame, standards: DataFrame) -> DataFrame:
     """Per machine and UTC day, where the scheduled time went (seconds).
 
-    From each machine-hour: availability loss is unplanned downtime; speed
-    loss is operating time beyond the ideal time of what was produced (never
-    negative); quality loss is the ideal time spent on defective units;
-    valuable time is the ideal time of good units. Planned and idle time are
+    From each machine-hour: availability loss is unplanned downtime; quality
+    loss is the ideal time of defective units and valuable time that of good
+    ones, together at most the operating time; speed loss is the rest of it. Planned and idle time are
     reported apart, as they are excluded from availability. Exact decimals.
     """
     hours = with_hour(joined).groupBy(*S.MART_KEY).agg(*unit_aggregates(), *state_aggregates())
@@ -126,16 +125,16 @@ def loss_breakdown(joined: DataFrame, standards: DataFrame) -> DataFrame:
         F.col("ideal_cycle_time_sec").isNotNull())
     ideal = F.coalesce(F.col("ideal_cycle_time_sec"), F.lit(Decimal(S.DEFAULT_IDEAL_SEC)))
     h = hours.join(small_side(std), "machine_id", "left").withColumn("_ideal", ideal)
-    produced = F.coalesce(F.col("total_produced_units"), F.lit(0))
-    speed = F.greatest(F.col("operating_time_sec") - F.col("_ideal") * produced,
-                       F.lit(Decimal("0.00")))
+    zero, operating = F.lit(Decimal("0.00")), F.greatest("operating_time_sec", F.lit(Decimal("0.00")))
+    spent = lambda units: F.greatest(F.col("_ideal") * F.coalesce(F.col(units), F.lit(0)), zero)
+    quality = F.least(spent("total_defect_units"), operating)
+    valuable = F.least(spent("total_good_units"), operating - quality)
     per_hour = h.select(
         utc_date("hour_bucket").alias("day"), *S.KEY,
         "operating_time_sec", "planned_downtime_sec", "idle_time_sec",
         F.col("unplanned_downtime_sec").alias("availability_loss_sec"),
-        speed.alias("speed_loss_sec"),
-        (F.col("_ideal") * F.coalesce(F.col("total_defect_units"), F.lit(0))).alias("quality_loss_sec"),
-        (F.col("_ideal") * F.coalesce(F.col("total_good_units"), F.lit(0))).alias("valuable_sec"))
+        (operating - quality - valuable).alias("speed_loss_sec"), quality.alias("quality_loss_sec"),
+        valuable.alias("valuable_sec"))
     sums = ["operating_time_sec", "planned_downtime_sec", "idle_time_sec", "availability_loss_sec",
             "speed_loss_sec", "quality_loss_sec", "valuable_sec"]
     return per_hour.groupBy("day", *S.KEY).agg(

@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewatch import schemas as S
-from linewatch.functions.sizing import small_side
 from linewatch.session import materialize
 
 DEFAULT_RANGE_WIDTH = 1_000_000
@@ -63,19 +62,6 @@ def _over_ranges(frame_end: int):
             .rowsBetween(Window.unboundedPreceding, frame_end))
 
 
-def _scan_max(df: DataFrame, value: str, out: str, range_width: int,
-              inclusive: bool) -> DataFrame:
-    # the ranged rows feed the per-range summary and the in-range window
-    ranged = materialize(with_range(df, range_width))
-    local = ranged.withColumn("_local", F.max(value).over(_in_range(0 if inclusive else -1)))
-    per_range = ranged.groupBy(*S.KEY, RANGE).agg(F.max(value).alias("_range_max"))
-    carry = per_range.select(
-        *S.KEY, RANGE, F.max("_range_max").over(_over_ranges(-1)).alias("_carry"))
-    joined = local.join(small_side(carry), [*S.KEY, RANGE], "left")
-    return joined.withColumn(out, F.greatest("_local", "_carry")).drop(
-        "_local", "_carry", RANGE)
-
-
 def max_before(df: DataFrame, value: str, out: str,
                range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
     """Add ``out``: the largest ``value`` among the machine's smaller event ids.
@@ -84,25 +70,24 @@ def max_before(df: DataFrame, value: str, out: str,
     NULL for a machine's first event. With ``value`` a struct led by
     event_id this is the machine's previous event.
     """
-    return _scan_max(df, value, out, range_width, inclusive=False)
-
-
-def running_max(df: DataFrame, value: str, out: str,
-                range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
-    """Add ``out``: the largest non-NULL ``value`` up to and including each event."""
-    return _scan_max(df, value, out, range_width, inclusive=True)
+    # the windowed rows feed the per-range summary and the final join
+    local = materialize(with_range(df, range_width)
+                        .withColumn("_local", F.max(value).over(_in_range(-1))))
+    per_range = local.groupBy(*S.KEY, RANGE).agg(F.max(value).alias("_range_max"))
+    carry = per_range.select(
+        *S.KEY, RANGE, F.max("_range_max").over(_over_ranges(-1)).alias("_carry"))
+    joined = local.join(carry, [*S.KEY, RANGE], "left")
+    return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_local", "_carry", RANGE)
 
 
 def reset_counter(df: DataFrame, increment: Column, reset: Column, out: str,
                   range_width: int = DEFAULT_RANGE_WIDTH,
-                  start: DataFrame | None = None,
                   reset_id_out: str | None = None) -> DataFrame:
     """Add ``out``: a per-machine counter after each event, in event_id order.
 
     Each event adds one when ``increment`` holds, sets the counter to zero
     when ``reset`` holds, and otherwise keeps it. Rows sharing an event_id
-    must be verbatim copies; they count once. ``start`` (optional; columns line_id, machine_id and
-    ``start``) gives counters carried in from earlier history, else 0.
+    must be verbatim copies; they count once.
 
     ``reset_id_out`` optionally names a column receiving the event_id of the
     machine's latest reset up to each event (NULL before the first), which
@@ -142,16 +127,12 @@ def reset_counter(df: DataFrame, increment: Column, reset: Column, out: str,
              .withColumn("_base", F.max(F.when(F.col("_has_reset"),
                                                 F.col("_cum") - F.col("_trail"))).over(before))
              .withColumn("_carry_rid", F.max("_range_rid").over(before)))
-    start_value = F.lit(0).cast("long")
-    if start is not None:
-        carry = carry.join(start.select(*S.KEY, F.col("start").alias("_start")), S.KEY, "left")
-        start_value = F.coalesce(F.col("_start"), start_value)
     carry_value = F.when(F.col("_base").isNull(),
-                         start_value + F.coalesce(F.col("_s"), F.lit(0))) \
+                         F.coalesce(F.col("_s"), F.lit(0))) \
                    .otherwise(F.col("_s") - F.col("_base"))
     carry = carry.select(*S.KEY, RANGE, carry_value.cast("long").alias("_carry"), "_carry_rid")
 
-    joined = local.join(small_side(carry), [*S.KEY, RANGE], "left")
+    joined = local.join(carry, [*S.KEY, RANGE], "left")
     value = F.when(F.col("_n_at_reset").isNotNull(), F.col("_n") - F.col("_n_at_reset")) \
              .otherwise(F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_n"))
     result = joined.withColumn(out, value.cast("long"))
@@ -179,6 +160,6 @@ def sequence_numbers(df: DataFrame, order_col: str, out: str,
     offsets = counts.select(RANGE, F.coalesce(F.sum("_n").over(
         Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"))
-    joined = local.join(small_side(offsets), RANGE, "left")
+    joined = local.join(offsets, RANGE, "left")
     return joined.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long")).drop(
         RANGE, "_rn", "_offset")

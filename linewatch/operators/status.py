@@ -61,8 +61,9 @@ def newest_distinct(events: DataFrame, n: int, ascending: bool = False) -> DataF
     k = 2 * n
     while True:
         top = events.select("event_id").orderBy(order).limit(k)
-        ids = sorted({r.event_id for r in top.collect()}, reverse=not ascending)
-        if len(ids) >= n or len(ids) < k:
+        rows = top.collect()
+        ids = sorted({r.event_id for r in rows}, reverse=not ascending)
+        if len(ids) >= n or len(rows) < k:
             break
         # k rows held fewer than n distinct ids: copies are dense, widen.
         k *= 4

@@ -16,9 +16,16 @@ def _joined(spark: SparkSession, root: str) -> DataFrame:
     return E.enrich(T.telemetry(spark, root), T.reasons(spark, root))
 
 
-def _streaked(spark: SparkSession, root: str, range_width: int) -> DataFrame:
+def _streaked(spark: SparkSession, root: str, range_width: int = scans.DEFAULT_RANGE_WIDTH,
+              *more: str) -> DataFrame:
     # Copies are removed inside the range-split scan, on its own partitioning.
-    return AL.with_streaks(_joined(spark, root), range_width)
+    return AL.with_streaks(_joined(spark, root), range_width, ["event_id", *S.KEY, *more])
+
+
+def _typed(spark: SparkSession, root: str) -> DataFrame:
+    """Every joined event with its alert type, without the columns of the message."""
+    return _streaked(spark, root, scans.DEFAULT_RANGE_WIDTH, "timestamp").withColumn(
+        "alert_type", A.alert_type())
 
 
 def event_alerts(spark: SparkSession, root: str, threshold: int = A.DEFAULT_SPIKE_THRESHOLD,
@@ -35,12 +42,12 @@ def defect_streaks(spark: SparkSession, root: str,
 
 def alert_counts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts of each type per machine over history."""
-    return AL.alert_counts(event_alerts(spark, root))
+    return AL.alert_counts(_typed(spark, root))
 
 
 def hourly_alert_counts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts per line, UTC hour and type, with the machines raising them."""
-    return AL.hourly_alert_counts(event_alerts(spark, root))
+    return AL.hourly_alert_counts(_typed(spark, root))
 
 
 def longest_defect_streaks(spark: SparkSession, root: str,
@@ -52,7 +59,7 @@ def longest_defect_streaks(spark: SparkSession, root: str,
 def quality_spike_episodes(spark: SparkSession, root: str,
                            range_width: int = scans.DEFAULT_RANGE_WIDTH) -> DataFrame:
     """Runs of consecutive defect events that escalated to a quality spike."""
-    return AL.spike_episodes(_streaked(spark, root, range_width))
+    return AL.spike_episodes(_streaked(spark, root, range_width, "timestamp"))
 
 
 def downtime_runs(spark: SparkSession, root: str,

@@ -4,9 +4,9 @@ Joined events are processed in consecutive event_id ranges of ``chunk``
 ids, in ascending order. Each range starts from the per-machine state left
 by the previous ranges (streak and last event_id), classifies its events
 with the alert rules, writes its alerts, and then writes the new state.
-A range counts as done once its state is committed, so a restarted job
-resumes at the first range without committed state; a range interrupted
-between its two writes is redone and overwrites its own alerts. Every
+A range is finished once its state is committed. A restarted job does the
+newest finished range again, since it may have grown, and goes on from
+there; a range done twice overwrites its own alerts. Every
 range reads its inputs from written tables, so lineage never grows.
 """
 
@@ -29,45 +29,49 @@ BACKFILL_COLUMNS = ["event_id", "line_id", "machine_id", "alert_type", "severity
 STATE_SCHEMA = T.StructType([
     T.StructField("line_id", T.StringType()), T.StructField("machine_id", T.StringType()),
     T.StructField("streak", T.LongType()), T.StructField("last_event_id", T.LongType())])
-ALERTS_SCHEMA = T.StructType([
-    T.StructField("event_id", T.LongType()), T.StructField("line_id", T.StringType()),
-    T.StructField("machine_id", T.StringType()), T.StructField("alert_type", T.StringType()),
-    T.StructField("severity", T.StringType()), T.StructField("streak", T.LongType())])
+RANGE_DIR = "range="
 
 
 def _range_path(base: str, kind: str, r: int) -> str:
-    return f"{base}/{kind}/range={r}"
+    return f"{base}/{kind}/{RANGE_DIR}{r}"
 
 
-def _state_before(spark: SparkSession, base: str, r: int, first: int) -> DataFrame:
-    prev = r - 1
-    while prev >= first and not storage.committed(spark, _range_path(base, "state", prev)):
-        prev -= 1
-    if prev < first:
+def finished_ranges(spark: SparkSession, base: str) -> list[int]:
+    """Ranges whose state is committed, in ascending order."""
+    names = [n for n in storage.list_dirs(spark, f"{base}/state") if n.startswith(RANGE_DIR)]
+    return sorted(int(n.removeprefix(RANGE_DIR)) for n in names
+                  if storage.committed(spark, f"{base}/state/{n}"))
+
+
+def _state(spark: SparkSession, base: str, finished: list[int]) -> DataFrame:
+    if not finished:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(_range_path(base, "state", prev))
+    return spark.read.schema(STATE_SCHEMA).parquet(_range_path(base, "state", finished[-1]))
 
 
-def backfill_alerts(spark: SparkSession, joined: DataFrame, base: str,
-                    chunk: int = DEFAULT_CHUNK,
-                    threshold: int = A.DEFAULT_SPIKE_THRESHOLD) -> None:
-    """Run (or resume) the backfill of ``joined`` events into ``base``."""
+def backfill_alerts(spark: SparkSession, joined: DataFrame, base: str, chunk: int = DEFAULT_CHUNK,
+                    threshold: int = A.DEFAULT_SPIKE_THRESHOLD,
+                    from_event: int | None = None) -> None:
+    """Run, resume or extend the alert history of ``joined`` events in ``base``.
+
+    Ids may still have been arriving in the newest finished range, so it is
+    done again with all after it. ``from_event`` redoes the history from an
+    earlier event on, for events that arrived late.
+    """
     chunk = int(chunk)
-    bounds = joined.agg(F.min("event_id"), F.max("event_id")).first()
-    if bounds[0] is None:
-        return
-    first, last = bounds[0] // chunk, bounds[1] // chunk
-    for r in range(first, last + 1):
-        if storage.committed(spark, _range_path(base, "state", r)):
-            continue
+    finished = finished_ranges(spark, base)
+    if finished:
+        first = finished[-1] if from_event is None else min(finished[-1], from_event // chunk)
+        joined = joined.where(F.col("event_id") >= first * chunk)
+    number = F.floor(F.col("event_id") / F.lit(chunk)).cast("long")
+    for r in sorted(row[0] for row in joined.select(number).distinct().collect()):
         lo, hi = r * chunk, (r + 1) * chunk
         events = joined.where((F.col("event_id") >= lo) & (F.col("event_id") < hi))
-        state = _state_before(spark, base, r, first)
-        start = state.select(*S.KEY, F.col("streak").alias("start"))
-        streaked = AL.with_streaks(events, range_width=chunk, start=start)
-        alerts = AL.classify(streaked, threshold).select(*BACKFILL_COLUMNS)
+        state = _state(spark, base, [f for f in finished_ranges(spark, base) if f < r])
+        streaked = AL.continue_streaks(events, state.select(*S.KEY, F.col("streak").alias("start")))
+        alerts = AL.classify(streaked, threshold).select(*AL.ALERT_COLUMNS)
         alerts.write.mode("overwrite").parquet(_range_path(base, "alerts", r))
-        written = spark.read.schema(ALERTS_SCHEMA).parquet(_range_path(base, "alerts", r))
+        written = spark.read.schema(AL.ALERT_SCHEMA).parquet(_range_path(base, "alerts", r))
         latest = written.groupBy(*S.KEY).agg(
             F.max(F.struct("event_id", "streak")).alias("_last"))
         moved = latest.select(*S.KEY, F.col("_last.streak").alias("streak"),
@@ -80,19 +84,14 @@ def backfill_alerts(spark: SparkSession, joined: DataFrame, base: str,
 def read_alerts(spark: SparkSession, base: str) -> DataFrame:
     path = f"{base}/alerts"
     if not storage.exists(spark, path):
-        return spark.createDataFrame([], ALERTS_SCHEMA)
-    schema = T.StructType(ALERTS_SCHEMA.fields + [T.StructField("range", T.LongType())])
-    return spark.read.schema(schema).parquet(path).select(*BACKFILL_COLUMNS)
+        return spark.createDataFrame([], AL.ALERT_SCHEMA)
+    schema = T.StructType(AL.ALERT_SCHEMA.fields + [T.StructField("range", T.LongType())])
+    return spark.read.schema(schema).parquet(path).drop("range")
 
 
 def read_state(spark: SparkSession, base: str) -> DataFrame:
-    """Per-machine state after the last completed range."""
-    names = [n for n in storage.list_dirs(spark, f"{base}/state") if n.startswith("range=")]
-    done = sorted(int(n.split("=", 1)[1]) for n in names
-                  if storage.committed(spark, f"{base}/state/{n}"))
-    if not done:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(_range_path(base, "state", done[-1]))
+    """Per-machine state after the last finished range."""
+    return _state(spark, base, finished_ranges(spark, base))
 
 
 def chunked_alert_backfill(spark: SparkSession, root: str,
@@ -101,7 +100,7 @@ def chunked_alert_backfill(spark: SparkSession, root: str,
     base = work_dir(spark, "alert_backfill")
     joined = E.enrich(TB.telemetry(spark, root), TB.reasons(spark, root))
     backfill_alerts(spark, joined, base, chunk)
-    return read_alerts(spark, base)
+    return read_alerts(spark, base).select(*BACKFILL_COLUMNS)
 
 
 def _backfill_sql() -> str:

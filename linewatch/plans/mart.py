@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
 from linewatch import schemas as S
-from linewatch.functions.timecols import utc_date
+from linewatch.functions.timecols import MICROS_PER_HOUR, utc_date
 from linewatch.operators import constraints as C
 from linewatch.operators import events as E
 from linewatch.operators import oee as O
@@ -54,12 +54,18 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    """The managed summary table (declared columns), empty if it does not exist."""
+def read_summary(spark: SparkSession, path: str, days: list[dt.date] | None = None) -> DataFrame:
+    """The managed summary table (declared columns), empty if it does not exist.
+
+    ``days`` limits the read to the partitions of these days.
+    """
     if not storage.exists(spark, path):
         return spark.createDataFrame([], S.SUMMARY)
     schema = T_.StructType(S.SUMMARY.fields + [T_.StructField(DAY, T_.DateType())])
-    return spark.read.schema(schema).parquet(path).select(*S.SUMMARY_COLUMNS)
+    rows = spark.read.schema(schema).parquet(path)
+    if days is not None:
+        rows = rows.where(F.col(DAY).isin(days))
+    return rows.select(*S.SUMMARY_COLUMNS)
 
 
 def write_summary(rows: DataFrame, path: str) -> None:
@@ -83,17 +89,19 @@ def append_run(spark: SparkSession, log_path: str, job_name: str, start: dt.date
 
 
 def merge_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Stored rows of the fresh rows' days whose key is not fresh, plus the fresh rows."""
-    days = fresh.select(utc_date("hour_bucket").alias(DAY)).distinct()
-    in_days = stored.withColumn(DAY, utc_date("hour_bucket")).join(days, DAY, "left_semi")
-    kept = in_days.join(fresh.select(*S.MART_KEY), S.MART_KEY, "left_anti")
+    """Stored rows whose key is not fresh, plus the fresh rows."""
+    kept = stored.join(fresh.select(*S.MART_KEY), S.MART_KEY, "left_anti")
     return kept.select(*S.SUMMARY_COLUMNS).unionByName(fresh.select(*S.SUMMARY_COLUMNS))
 
 
 def refresh_summary(spark: SparkSession, computed: DataFrame, summary_path: str,
                     log_path: str, job_name: str = JOB_NAME,
                     run_time: dt.datetime | None = None) -> RunOutcome:
-    """Check ``computed`` mart rows, merge them into the summary and audit the run."""
+    """Check ``computed`` mart rows, merge them into the summary and audit the run.
+
+    Rows that break the constraints end in a FAILED outcome; any other error
+    is logged as FAILED and raised again, so that a scheduler or stream retries.
+    """
     start = run_time or _now()
     stage_root = checkpoint_root(spark)
     staged_paths: list[str] = []
@@ -111,18 +119,22 @@ def refresh_summary(spark: SparkSession, computed: DataFrame, summary_path: str,
                 f"{bad} computed rows have a NULL measure or an out-of-range value")
         merged_path = storage.staging_path(stage_root, "merged")
         staged_paths.append(merged_path)
-        merge_rows(read_summary(spark, summary_path), fresh).write.parquet(merged_path)
+        days = [r[0] for r in fresh.select(utc_date("hour_bucket")).distinct().collect()]
+        merge_rows(read_summary(spark, summary_path, days), fresh).write.parquet(merged_path)
         write_summary(spark.read.schema(S.SUMMARY).parquet(merged_path), summary_path)
-        end = _now()
-        append_run(spark, log_path, job_name, start, end, "SUCCESS", rows, None)
-        return RunOutcome("SUCCESS", rows, None, start, end)
-    except Exception as e:  # the run is audited as FAILED, with the original error
+    except SummaryConstraintError as e:
         end = _now()
         append_run(spark, log_path, job_name, start, end, "FAILED", 0, str(e))
         return RunOutcome("FAILED", 0, str(e), start, end)
+    except Exception as e:  # e.g. storage: the caller retries, and the log tells
+        append_run(spark, log_path, job_name, start, _now(), "FAILED", 0, str(e))
+        raise
     finally:
         for p in staged_paths:
             storage.remove_own(spark, p)
+    end = _now()
+    append_run(spark, log_path, job_name, start, end, "SUCCESS", rows, None)
+    return RunOutcome("SUCCESS", rows, None, start, end)
 
 
 def computed_hours(spark: SparkSession, tel: DataFrame, reasons: DataFrame,
@@ -131,11 +143,15 @@ def computed_hours(spark: SparkSession, tel: DataFrame, reasons: DataFrame,
 
 
 def hours_between(tel: DataFrame, from_hour, to_hour) -> DataFrame:
-    """Telemetry whose hour lies in [from_hour, to_hour); both are whole hours,
-    so this is a timestamp range that reaches the Parquet scan."""
-    ts = F.col("timestamp")
-    return tel.where((ts >= F.lit(from_hour).cast("timestamp"))
-                     & (ts < F.lit(to_hour).cast("timestamp")))
+    """Telemetry of the whole hours h with from_hour <= h < to_hour.
+
+    A bound within an hour is raised to the next one, so no hour is computed
+    from part of its events; the range reaches the Parquet scan.
+    """
+    ts, us = F.col("timestamp"), lambda t: F.unix_micros(F.lit(t).cast("timestamp"))
+    hour = lambda t: F.timestamp_micros(
+        (F.ceil(us(t) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR)).cast("long"))
+    return tel.where((ts >= hour(from_hour)) & (ts < hour(to_hour)))
 
 
 def refresh_all(spark: SparkSession, root: str, summary_path: str, log_path: str,
@@ -189,7 +205,10 @@ def mart_constraint_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def telemetry_read(spark: SparkSession, root: str) -> DataFrame:
-    """Stored telemetry, copies included, with the declared schema."""
+    """Stored telemetry, copies included, with the declared schema; fails if a
+    file lacks a declared column, which would otherwise read as NULL."""
+    path = T.table_path(root, "machine_telemetry")
+    T.require_columns(spark, path, S.TELEMETRY)
     return T.telemetry(spark, root)
 
 

@@ -153,8 +153,9 @@ x AS (
 SELECT CAST(hour_bucket AS DATE) AS day, line_id, machine_id,
   sum(op)::DECIMAL(18,2) AS operating_time_sec, sum(planned)::DECIMAL(18,2) AS planned_downtime_sec,
   sum(idle)::DECIMAL(18,2) AS idle_time_sec, sum(unplanned)::DECIMAL(18,2) AS availability_loss_sec,
-  sum(greatest(op - ideal * coalesce(produced, 0), 0))::DECIMAL(18,2) AS speed_loss_sec,
-  sum(ideal * coalesce(defect, 0))::DECIMAL(18,2) AS quality_loss_sec,
-  sum(ideal * coalesce(good, 0))::DECIMAL(18,2) AS valuable_sec
-FROM x GROUP BY ALL
+  sum(run - lost - least(ideal * coalesce(good, 0), run - lost))::DECIMAL(18,2) AS speed_loss_sec,
+  sum(lost)::DECIMAL(18,2) AS quality_loss_sec,
+  sum(least(ideal * coalesce(good, 0), run - lost))::DECIMAL(18,2) AS valuable_sec
+FROM (SELECT *, greatest(op, 0) AS run, least(ideal * coalesce(defect, 0), greatest(op, 0)) AS lost FROM x)
+GROUP BY ALL
 """

@@ -1,8 +1,8 @@
 """Breakdown risk: which machines are likely to break down in the next hour.
 
 Features are built per machine-hour from joined telemetry (event mix, units,
-defects, cycle time, and the same measures of the previous hour, joined on
-the shifted hour rather than a per-machine window). The label says whether
+defects, cycle time, and the same measures of the previous hour), aggregated once;
+a machine has one row per hour, so windows over them stay small. The label says whether
 the machine's *next* hour holds an unplanned-downtime event; hours whose
 next hour has no telemetry have no label. A logistic regression (Spark ML)
 is trained on the earlier hours, evaluated on the later ones (area under
@@ -31,6 +31,8 @@ BASE_FEATURES = ["events", "breakdowns", "planned", "idle", "defect_events", "go
                  "defect", "cycle_sec", "gated"]
 FEATURES = BASE_FEATURES + [f"prev_{c}" for c in BASE_FEATURES]
 TRAIN_SHARE = 0.8
+# Machines without events for this long before the newest hour are not scored.
+ACTIVE_HOURS = 24
 
 
 @dataclass
@@ -40,10 +42,6 @@ class RiskModel:
     cutoff_hour: object
 
 
-def _shift(col: str, hours: int):
-    return F.timestamp_micros(F.unix_micros(F.col(col)) + F.lit(hours * MICROS_PER_HOUR))
-
-
 def hourly_features(joined: DataFrame) -> DataFrame:
     """One row per machine-hour with this and the previous hour's measures and
     the next-hour breakdown label (NULL when the next hour has no events)."""
@@ -58,12 +56,14 @@ def hourly_features(joined: DataFrame) -> DataFrame:
         F.coalesce(F.sum("defect_units"), F.lit(0)).cast("double").alias("defect"),
         F.sum("cycle_time_sec").cast("double").alias("cycle_sec"),
         F.count(F.when(F.col("cycle_time_sec") <= 0, 1)).cast("double").alias("gated"))
-    prev = per_hour.select(_shift("hour_bucket", 1).alias("hour_bucket"), *S.KEY,
-                           *[F.col(c).alias(f"prev_{c}") for c in BASE_FEATURES])
-    nxt = per_hour.select(_shift("hour_bucket", -1).alias("hour_bucket"), *S.KEY,
-                          (F.col("breakdowns") > 0).cast("double").alias("label"))
-    feats = per_hour.join(prev, S.MART_KEY, "left").join(nxt, S.MART_KEY, "left")
-    return feats.fillna(0.0, [f"prev_{c}" for c in BASE_FEATURES])
+    w = Window.partitionBy(*S.KEY).orderBy("hour_bucket")
+    hour = F.unix_micros("hour_bucket")
+    after_last = hour - F.lag(hour).over(w) == MICROS_PER_HOUR
+    before_next = F.lead(hour).over(w) - hour == MICROS_PER_HOUR
+    return per_hour.select(
+        "*", *[F.coalesce(F.when(after_last, F.lag(c).over(w)), F.lit(0.0)).alias(f"prev_{c}")
+               for c in BASE_FEATURES],
+        F.when(before_next, (F.lead("breakdowns").over(w) > 0).cast("double")).alias("label"))
 
 
 def _pipeline() -> Pipeline:
@@ -87,7 +87,10 @@ def train(features: DataFrame) -> RiskModel:
 
 
 def score_latest(model: RiskModel, features: DataFrame) -> DataFrame:
-    """Each machine's latest hour scored with its breakdown probability."""
+    """The latest hour of each machine that still reports, with its breakdown probability."""
+    newest = features.agg(F.max(F.unix_micros("hour_bucket"))).first()[0] or 0
+    features = features.where(
+        F.unix_micros("hour_bucket") > newest - ACTIVE_HOURS * MICROS_PER_HOUR)
     w = Window.partitionBy(*S.KEY).orderBy(F.col("hour_bucket").desc())
     latest = features.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     scored = model.model.transform(latest)

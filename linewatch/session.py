@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 TARGET_PARTITION_BYTES = 256 << 20
@@ -56,6 +56,7 @@ def build_session(master: str | None = None, app_name: str = "linewatch",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -93,20 +94,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def materialize(df):
-    """Write ``df`` once as Parquet under the shared checkpoint folder and
-    read it back.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and go on from there.
 
-    For a DataFrame consumed by two branches of one plan (Spark does not
-    reuse such a subtree's shuffles), so its inputs are scanned, deduped and
-    shuffled once. The copy is columnar and compressed, survives lost
-    executors (it is on shared storage) and has no lineage behind it. It
-    stays under ``<checkpoint>/_staging`` with the run's other staged data.
+    For a DataFrame that two branches of one plan read, so its inputs are
+    scanned, deduped and shuffled once. The copy survives lost executors and
+    has no lineage behind it. Select the needed columns first: all are
+    written. Spark removes the files once nothing refers to the DataFrame
+    any more (``spark.cleaner.referenceTracking.cleanCheckpoints``, which
+    ``build_session`` sets).
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/_staging/materialized-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    context = df.sparkSession.sparkContext
+    root = checkpoint_root(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return df.checkpoint()
 
 
 _SHIPPED: set[str] = set()
@@ -143,12 +145,3 @@ def ship_package(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The plain file-system path of a local ``path``, or None if remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)

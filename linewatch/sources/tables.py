@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linewatch import schemas as S
 
@@ -22,6 +23,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(S.TABLES[name]).parquet(table_path(root, name))
 
 
+def require_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Fail if any file of a table lacks a column of ``schema``.
+
+    Only file footers are read, by Spark's tasks.
+    """
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    for name in files:
+        missing = set(schema.fieldNames()) - set(spark.read.parquet(name).columns)
+        if missing:
+            raise ValueError(f"{name} lacks the columns {sorted(missing)}")
+
+
 def telemetry(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "machine_telemetry")
 

@@ -17,6 +17,7 @@ from linewatch import schemas as S
 from linewatch.functions import alerts as A
 from linewatch.operators import events as E
 from linewatch.operators import status as ST
+from linewatch.sources import storage
 from linewatch.streaming import io
 
 BREAKDOWN_SCHEMA = T.StructType([
@@ -149,8 +150,4 @@ def start_live_status(spark: SparkSession, source: str, reasons: DataFrame, stat
 
 
 def _has_files(spark: SparkSession, source: str) -> bool:
-    try:
-        spark.read.schema(S.TELEMETRY).parquet(source).limit(1).count()
-        return True
-    except Exception:  # an empty landing folder has nothing to read yet
-        return False
+    return bool(storage.glob_names(spark, source))

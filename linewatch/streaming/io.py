@@ -20,7 +20,7 @@ from linewatch.sources import storage
 BATCH = "batch"
 KEY_RANGE = "key_range"
 KEY_RANGE_WIDTH = 1_000_000
-LOOKUP_MAX_KEYS = 1_000
+KEPT_SNAPSHOTS = 3
 
 
 def table_glob(root: str, name: str) -> str:
@@ -101,23 +101,17 @@ class BatchTable:
         """Rows of ``df`` whose ``key`` no earlier batch wrote.
 
         The lookup reads only the key ranges present in the micro-batch
-        (partition pruning); with few keys they also become an IN filter
-        that skips row groups.
+        (partition pruning).
         """
         spark = df.sparkSession
         if not self.has_earlier(spark, batch_id):
             return df
         keys = df.select(key).distinct()
-        n = keys.count()
-        if n == 0:
-            return df
         seen = self.earlier(spark, batch_id)
         if self.key == key:
             ranges = [r[0] for r in keys.select(
                 F.floor(F.col(key) / F.lit(self.range_width)).cast("long")).distinct().collect()]
             seen = seen.where(F.col(KEY_RANGE).isin(ranges))
-        if n <= LOOKUP_MAX_KEYS:
-            seen = seen.where(F.col(key).isin([r[0] for r in keys.collect()]))
         return df.join(seen.select(key).distinct(), key, "left_anti")
 
 
@@ -127,6 +121,7 @@ class Snapshots:
     def __init__(self, path: str, schema: T.StructType):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.written: list[str] = []
 
     def _versions(self, spark: SparkSession) -> list[int]:
         out = []
@@ -136,8 +131,12 @@ class Snapshots:
         return sorted(out)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.path}/{BATCH}={int(batch_id)}")
+        path = f"{self.path}/{BATCH}={int(batch_id)}"
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        # Copies that this run wrote and replaced go; the last few stay for readers.
+        self.written = [p for p in self.written if p != path] + [path]
+        while len(self.written) > KEPT_SNAPSHOTS:
+            storage.remove_own(df.sparkSession, self.written.pop(0))
 
     def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         versions = [v for v in self._versions(spark) if before is None or v < before]

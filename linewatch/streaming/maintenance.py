@@ -28,18 +28,22 @@ def recompute_touched(stored: DataFrame, reasons: DataFrame, standards: DataFram
                       touched: DataFrame) -> DataFrame:
     """Hourly OEE rows of the ``touched`` machine-hours from stored telemetry.
 
-    The touched hours' overall time span is a range predicate that reaches
-    the scan; a semi join then keeps only the touched machine-hours.
+    Only the touched hours are read, as time ranges that reach the scan, and
+    only their machines kept, before copies are removed.
     """
-    lo, hi = touched.agg(F.min("hour_bucket"), F.max("hour_bucket")).first()
-    if lo is None:
-        return None
-    ts = F.col("timestamp")
-    span = stored.where((ts >= F.lit(lo)) & (ts < F.timestamp_micros(
-        F.unix_micros(F.lit(hi)) + F.lit(MICROS_PER_HOUR))))
-    joined = O.with_hour(E.joined_events(span, reasons, OEE_INPUT))
+    hours = sorted(r[0] for r in touched.select(F.unix_micros("hour_bucket")).distinct().collect())
+    spans: list[list[int]] = []
+    for h in hours:
+        if spans and h == spans[-1][1]:
+            spans[-1][1] = h + MICROS_PER_HOUR
+        else:
+            spans.append([h, h + MICROS_PER_HOUR])
+    ts, inside = F.col("timestamp"), F.lit(False)
+    for lo, hi in spans:
+        inside = inside | ((ts >= F.timestamp_micros(F.lit(lo))) & (ts < F.timestamp_micros(F.lit(hi))))
     keys = touched.select(*S.MART_KEY).distinct()
-    return O.hourly_oee(joined.join(keys, S.MART_KEY, "left_semi").drop("hour_bucket"), standards)
+    wanted = O.with_hour(stored.where(inside)).join(keys, S.MART_KEY, "left_semi").drop("hour_bucket")
+    return O.hourly_oee(E.joined_events(wanted, reasons, OEE_INPUT), standards)
 
 
 def start_maintenance(spark: SparkSession, source: str, reasons: DataFrame,
@@ -47,12 +51,11 @@ def start_maintenance(spark: SparkSession, source: str, reasons: DataFrame,
                       available_now: bool = False, processing_time: str = "60 seconds",
                       max_files_per_trigger: int | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        touched = O.touched_hours(E.enrich(batch, reasons))
-        if touched.limit(1).count() == 0:
-            return
+        touched = O.touched_hours(E.enrich(batch, reasons)).persist()
         stored = spark.read.schema(S.TELEMETRY).parquet(source)
         computed = recompute_touched(stored, reasons, standards, touched)
         mart.refresh_summary(spark, computed, summary_path, log_path, job_name=JOB_NAME)
+        touched.unpersist()
     stream = io.telemetry_stream(spark, source, max_files_per_trigger)
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)

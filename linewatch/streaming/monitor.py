@@ -1,109 +1,60 @@
-"""The live alert monitor: per-machine defect streaks carried in stream state.
-
-Telemetry is joined to the status dimension (a stream-static broadcast
-join) and grouped by machine; ``applyInPandasWithState`` keeps each
-machine's (streak, last event_id) in checkpointed state that never expires.
-Inside a micro-batch a machine's events are sorted by event_id, ids at or
-below the last handled one are skipped (so copies never alert twice), and
-the streak is advanced with the same vectorised formula as the batch scan.
-Alert types, severities and messages are then added with the batch column
-expressions, so live and historical alerts agree row for row.
+"""The live alert monitor: an alert history that grows with every micro-batch.
+
+Alerts are kept in ranges of event ids, each with the per-machine streaks
+after it (see ``plans.backfill``). A micro-batch says from which event on the
+history is to be continued: usually within the newest range. Where files land
+out of order, the ranges from the earliest new event on are classified again
+from the streaks before them, so every order of arrival ends in the same
+alerts. Work is done range by range, which bounds what a task sees of one
+machine, and a micro-batch replayed after a crash overwrites its own ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
 from linewatch import schemas as S
 from linewatch.functions import alerts as A
-from linewatch.operators import alerts as AL
 from linewatch.operators import events as E
-from linewatch.session import ship_package
+from linewatch.plans import backfill
 from linewatch.streaming import io
 
-STATE_SCHEMA = "streak long, last_event_id long"
-RULED_SCHEMA = ("event_id long, line_id string, machine_id string, timestamp timestamp, "
-                "cycle_time_sec decimal(6,2), good_units int, defect_units int, "
-                "status_code int, status_name string, category string, _rule int, streak long")
-
-
-def advance(rules: np.ndarray, start: int) -> np.ndarray:
-    """Streak after each event of one machine, in order, from ``start``."""
-    inc = (rules == A.DEFECT).astype(np.int64)
-    n = np.cumsum(inc)
-    at_reset = np.where(rules == A.HEALTHY, n, -1)
-    last_reset = np.maximum.accumulate(at_reset) if len(at_reset) else at_reset
-    return np.where(last_reset >= 0, n - last_reset, start + n)
-
-
-def _rule_codes(pdf: pd.DataFrame) -> np.ndarray:
-    cycle = pdf["cycle_time_sec"]
-    defect = pdf["defect_units"]
-    gated = cycle.isna() | (cycle.astype(float) <= 0)
-    breakdown = pdf["category"] == S.UNPLANNED
-    missing = defect.isna()
-    has_defect = defect.fillna(0) > 0
-    return np.select([gated, breakdown, missing, has_defect],
-                     [A.GATED, A.BREAKDOWN, A.MISSING_DEFECTS, A.DEFECT], A.HEALTHY)
-
-
-def make_state_function(start_after: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        streak, last_id = state.get if state.exists else (0, int(start_after))
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf[pdf["event_id"] > last_id].drop_duplicates("event_id")
-        pdf = pdf.sort_values("event_id", kind="stable").reset_index(drop=True)
-        if len(pdf) == 0:
-            return
-        rules = _rule_codes(pdf)
-        streaks = advance(rules, int(streak))
-        pdf["_rule"] = rules.astype("int32")
-        pdf["streak"] = streaks.astype("int64")
-        state.update((int(streaks[-1]), int(pdf["event_id"].iloc[-1])))
-        yield pdf
-    return step
-
-
-def alert_stream(telemetry: DataFrame, reasons: DataFrame, start_after: int = 0,
-                 threshold: int = A.DEFAULT_SPIKE_THRESHOLD) -> DataFrame:
-    """Classified alerts from a telemetry stream (append mode)."""
-    ship_package(telemetry.sparkSession)
-    joined = E.enrich(E.after_cursor(telemetry, start_after), reasons)
-    ruled = joined.groupBy(*S.KEY).applyInPandasWithState(
-        make_state_function(start_after), RULED_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    return AL.classify(ruled, threshold).select(*AL.ALERT_COLUMNS)
+RANGE_IDS = 1_000_000
 
 
-def alerts_table(path: str) -> io.BatchTable:
-    return io.BatchTable(path, AL.ALERT_SCHEMA, key="event_id")
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """All alerts raised so far."""
+    return backfill.read_alerts(spark, path)
 
 
 def start_monitor(spark: SparkSession, source: str, reasons: DataFrame, alerts_path: str,
                   checkpoint: str, start_after: int | None = None,
                   threshold: int = A.DEFAULT_SPIKE_THRESHOLD,
                   max_files_per_trigger: int | None = None, available_now: bool = False,
-                  processing_time: str = "2 seconds"):
+                  processing_time: str = "2 seconds", range_ids: int = RANGE_IDS):
     """Start the monitor; returns the StreamingQuery.
 
     ``start_after`` None means: begin after the largest event_id stored at
     the first start, kept with the checkpoint so restarts resume, not skip.
+    ``range_ids`` is the width of the id ranges; keep it over restarts.
     """
     def initial():
         stored = spark.read.schema(S.TELEMETRY).parquet(source)
         return E.high_water_mark(stored).first()[0]
     cursor = io.stored_cursor(spark, checkpoint, initial if start_after is None
                               else (lambda: start_after))
-    stream = alert_stream(io.telemetry_stream(spark, source, max_files_per_trigger),
-                          reasons, cursor, threshold)
-    table = alerts_table(alerts_path)
-    writer = stream.writeStream.option("checkpointLocation", f"{checkpoint}/query") \
-        .foreachBatch(lambda df, batch_id: table.write(df, batch_id))
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        earliest = E.after_cursor(batch, cursor).agg(F.min("event_id")).first()[0]
+        if earliest is None:
+            return
+        stored = batch.sparkSession.read.schema(S.TELEMETRY).parquet(source)
+        backfill.backfill_alerts(spark, E.enrich(E.after_cursor(stored, cursor), reasons),
+                                 alerts_path, range_ids, threshold, from_event=earliest)
+
+    writer = io.telemetry_stream(spark, source, max_files_per_trigger).writeStream \
+        .option("checkpointLocation", f"{checkpoint}/query").foreachBatch(extend)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time)
     return writer.start()

@@ -29,7 +29,7 @@ def alert_monitor(spark: SparkSession, root: str, start_after: int = 0) -> DataF
     _drain(monitor.start_monitor(
         spark, io.table_glob(root, "machine_telemetry"), T.reasons(spark, root),
         f"{base}/alerts", f"{base}/checkpoint", start_after=start_after, available_now=True))
-    return monitor.alerts_table(f"{base}/alerts").read(spark)
+    return monitor.read_alerts(spark, f"{base}/alerts")
 
 
 def breakdown_alerts(spark: SparkSession, root: str) -> DataFrame:

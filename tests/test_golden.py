@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import telemetry_df, ts, write_tables
+from telemetry_rows import telemetry_df, ts, write_tables
 from linewatch.operators import alerts as AL
 from linewatch.operators import events as E
 from linewatch.operators import mart_reports as M

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import telemetry_df
+from telemetry_rows import telemetry_df
 from inbox_rules import check
 from linewatch import schemas as S
 from linewatch.operators import constraints as C

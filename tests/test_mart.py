@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import telemetry_df, write_tables
+import pytest
+
+from telemetry_rows import telemetry_df, write_tables
 from linewatch import schemas as S
 from linewatch.plans import mart
 from test_golden import EVENTS, EXPECTED_OEE, _oee_rows
@@ -70,6 +72,39 @@ def test_range_refresh_touches_only_range(spark, reasons, standards, scratch):
     assert [(f"{r.hour_bucket:%H}", r.machine_id) for r in rows] == [("09", "CNC_A")]
 
 
+def test_part_hours_are_never_computed(spark, reasons, standards, scratch):
+    root = write_tables(spark, f"{scratch}/tables", {
+        "machine_telemetry": telemetry_df(spark, EVENTS), "downtime_reasons": reasons,
+        "machine_standards": standards})
+    summary, log = f"{scratch}/summary", f"{scratch}/run_log"
+    mart.refresh_all(spark, root, summary, log)
+    before = _oee_rows(mart.read_summary(spark, summary))
+    out = mart.refresh_range(spark, root, summary, log, "2024-01-01 08:15:00+00:00",
+                             "2024-01-01 09:00:00+00:00")
+    assert (out.status, out.rows_processed) == ("SUCCESS", 0)
+    assert _oee_rows(mart.read_summary(spark, summary)) == before
+
+
+def test_storage_errors_are_logged_and_raised(spark, reasons, standards, scratch, monkeypatch):
+    root = write_tables(spark, f"{scratch}/tables", {
+        "machine_telemetry": telemetry_df(spark, EVENTS), "downtime_reasons": reasons,
+        "machine_standards": standards})
+
+    def full(*_):
+        raise OSError("no space left")
+    monkeypatch.setattr(mart, "write_summary", full)
+    with pytest.raises(OSError):
+        mart.refresh_all(spark, root, f"{scratch}/summary", f"{scratch}/run_log")
+    assert _log(spark, f"{scratch}/run_log") == [(1, "FAILED", 0, False)]
+
+
+def test_telemetry_without_a_declared_column_fails(spark, scratch):
+    root = write_tables(spark, scratch, {
+        "machine_telemetry": telemetry_df(spark, EVENTS).drop("cycle_time_sec")})
+    with pytest.raises(ValueError, match="cycle_time_sec"):
+        mart.telemetry_read(spark, root)
+
+
 def test_stale_rows(spark, reasons, standards):
     from linewatch.operators import events as E
     from linewatch.operators import oee as O

@@ -91,7 +91,7 @@ def test_downtime_runs_match_loop(spark, events, width):
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.integers(1, 9), st.integers(1, 4))
 def test_results_ignore_input_partitioning(spark, partitions, width):
-    from conftest import REASON_ROWS, STANDARD_ROWS, telemetry_df
+    from telemetry_rows import REASON_ROWS, STANDARD_ROWS, telemetry_df
     from linewatch import schemas as S
     from linewatch.operators import alerts as AL
     from linewatch.operators import events as E

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import telemetry_df
+from telemetry_rows import telemetry_df
 from linewatch import schemas as S
 from linewatch.operators import alerts as AL
 from linewatch.operators import events as E
@@ -43,7 +43,19 @@ def test_monitor_batches_and_restart(spark, reasons, scratch):
         # every micro-batch runs in a new query from the same checkpoint (a restart)
         _drain(monitor.start_monitor(spark, f"{land}/*", reasons, out, chk, start_after=0,
                                      available_now=True, max_files_per_trigger=1))
-    got = monitor.alerts_table(out).read(spark).collect()
+    got = monitor.read_alerts(spark, out).collect()
+    assert {r.event_id: (r.alert_type, r.streak) for r in got} == EXPECTED_ALERTS
+    assert len(got) == len(EXPECTED_ALERTS)
+
+
+def test_monitor_ignores_landing_order(spark, reasons, scratch):
+    tel = alert_telemetry(spark)
+    land, out = f"{scratch}/land", f"{scratch}/alerts"
+    for i, (lo, hi) in enumerate([(7, 13), (4, 6), (1, 3)]):  # later events land first
+        _land(tel.where(F.col("event_id").between(lo, hi)), land, f"b{i}")
+        _drain(monitor.start_monitor(spark, f"{land}/*", reasons, out, f"{scratch}/chk",
+                                     start_after=0, available_now=True, range_ids=4))
+    got = monitor.read_alerts(spark, out).collect()
     assert {r.event_id: (r.alert_type, r.streak) for r in got} == EXPECTED_ALERTS
     assert len(got) == len(EXPECTED_ALERTS)
 
@@ -55,7 +67,7 @@ def test_monitor_start_after(spark, reasons, scratch):
     _drain(monitor.start_monitor(spark, f"{land}/*", reasons, f"{scratch}/out",
                                  f"{scratch}/chk", start_after=7, available_now=True))
     got = {r.event_id: (r.alert_type, r.streak)
-           for r in monitor.alerts_table(f"{scratch}/out").read(spark).collect()}
+           for r in monitor.read_alerts(spark, f"{scratch}/out").collect()}
     batch = AL.event_alerts(E.enrich(tel.where("event_id > 7"), reasons))
     assert got == {r.event_id: (r.alert_type, r.streak) for r in batch.collect()}
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import telemetry_df
+from telemetry_rows import telemetry_df
 from linewatch import schemas as S
 from linewatch.operators import alerts as AL
 from linewatch.operators import events as E
@@ -38,6 +38,16 @@ def test_backfill_resumes_after_a_stop(spark, reasons, scratch):
     assert len(got) == len(EXPECTED_ALERTS)
 
 
+def test_backfill_takes_up_ids_that_arrived_in_the_newest_range(spark, reasons, scratch):
+    joined = E.enrich(alert_telemetry(spark), reasons)
+    base = f"{scratch}/grown"
+    for last in (5, 6, 99):  # a range of 100 ids fills up from run to run
+        backfill.backfill_alerts(spark, joined.where(F.col("event_id") <= last), base, chunk=100)
+    got = backfill.read_alerts(spark, base).collect()
+    assert {r.event_id: (r.alert_type, r.streak) for r in got} == EXPECTED_ALERTS
+    assert len(got) == len(EXPECTED_ALERTS)
+
+
 def test_seeding_keeps_stored_rows_and_is_idempotent(spark, reasons, scratch):
     # made-up proposals: a stored code renamed (must not win) and a new code twice
     proposed = spark.createDataFrame(
@@ -72,5 +82,5 @@ def test_streaks_carry_from_start_state(spark, reasons):
     start = spark.createDataFrame([("LINE_01", "CNC_A", 5)],
                                   "line_id string, machine_id string, start long")
     got = {r.event_id: r.streak for r in
-           AL.with_streaks(joined.where("event_id <= 2"), range_width=1, start=start).collect()}
+           AL.continue_streaks(joined.where("event_id <= 2"), start).collect()}
     assert got == {1: 6, 2: 6}
