@@ -78,9 +78,14 @@ def _dealt(part: int, hashes: list[np.ndarray], buckets: int) -> pa.Table:
 def _repeated(table: pa.Table) -> pa.Table:
     """For each part, which of its hashes occur twice or more in all parts."""
     own = [np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()]
-    values, counts = np.unique(np.concatenate(own), return_counts=True)
-    values = values[counts > 1]
-    out = [np.unique(h[np.isin(h, values)]).tobytes() for h in own]
+    values = np.concatenate(own)
+    order = np.argsort(values)
+    equal = np.diff(values[order]) == 0
+    twice = np.zeros(len(values), bool)
+    twice[order[1:]] = equal
+    twice[order[:-1]] |= equal
+    cuts = np.cumsum([len(h) for h in own])[:-1]
+    out = [np.unique(h[t]).tobytes() for h, t in zip(own, np.split(twice, cuts))]
     return pa.table({"bucket": table["bucket"], "part": table["part"],
                      "hashes": pa.array(out, pa.binary())})
 
