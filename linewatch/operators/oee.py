@@ -76,8 +76,8 @@ def ideal_times(machine_ids: DataFrame, standards: DataFrame) -> DataFrame:
         F.col("ideal_cycle_time_sec").isNotNull().alias("has_standard"))
 
 
-def score(measures: DataFrame, standards: DataFrame) -> DataFrame:
-    """Add the four pillars to machine-hour measures; returns the mart columns.
+def score(measures: DataFrame, standards: DataFrame, key: list[str] = S.MART_KEY) -> DataFrame:
+    """Add the four pillars to measures per ``key`` (machine-hours by default).
 
     The ideal time is joined after aggregation, so the standards lookup
     touches one row per machine-hour rather than one per event.
@@ -92,7 +92,7 @@ def score(measures: DataFrame, standards: DataFrame) -> DataFrame:
     q = X.quality("total_good_units", "total_produced_units")
     m = m.withColumn("_a", a).withColumn("_p", p).withColumn("_q", q)
     return m.select(
-        *S.MART_KEY, *S.MART_COUNTS, *S.MART_SECONDS,
+        *key, *S.MART_COUNTS, *S.MART_SECONDS,
         X.as_pct("_a").alias("availability_pct"),
         X.as_pct("_p").alias("performance_pct"),
         X.as_pct("_q").alias("quality_pct"),

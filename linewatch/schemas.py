@@ -76,7 +76,16 @@ RUN_LOG = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+SHIFTS = T.StructType([
+    T.StructField("line_id", T.StringType()), T.StructField("shift_start", T.TimestampType()),
+    T.StructField("shift_end", T.TimestampType()), T.StructField("shift_name", T.StringType())])
+REWORK = T.StructType([
+    T.StructField("rework_id", T.LongType()), T.StructField("event_id", T.LongType()),
+    T.StructField("reworked_at", T.TimestampType()), T.StructField("reworked_units", T.IntegerType())])
+
 TABLES = {
+    "machine_shift_calendar": SHIFTS,
+    "machine_rework": REWORK,
     "machine_telemetry": TELEMETRY,
     "downtime_reasons": REASONS,
     "machine_standards": STANDARDS,
