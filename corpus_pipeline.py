@@ -7,7 +7,7 @@ and read again as the next one's ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewatch.llm import near_copies, packing, repetition, substrings, winnowing
@@ -21,9 +21,16 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates.
+
+    Rows alike in id and text are one document, so that the next stage does not
+    take all of its text for a repeated passage.
+    """
     extra = near_copies.near_copies(docs).where("not kept").select(F.col("id").alias("doc_id"))
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(extra, "doc_id", "left_anti")
+    # The join has brought rows of one id together already.
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return left.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

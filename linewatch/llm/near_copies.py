@@ -179,7 +179,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   F.pmod(F.xxhash64("cluster"), bins).alias("x"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
                   .otherwise(F.struct(F.col("cluster").alias("x"), F.least("block", "other").alias("i"),
                                       F.greatest("block", "other").alias("j")))))
-    compared = placed.join(rows.dropDuplicates(["id"]) if False else rows, "id")
+    compared = placed.join(rows, "id")
     links = (compared.select("task", "cluster", "block", "id", "text").groupBy("task")
              .applyInArrow(_links(shingle_words, similar_percent), "a long, b long"))
     labels = components(links)
