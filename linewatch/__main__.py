@@ -1,4 +1,4 @@
-"""Command line for the scheduled jobs: ``python -m linewatch <job> ...``.
+"""Command line for the scheduled and live jobs: ``python -m linewatch <job> ...``.
 
 Examples (paths may be local, HDFS or object-store URIs)::
 
@@ -7,8 +7,16 @@ Examples (paths may be local, HDFS or object-store URIs)::
         --from "2024-06-10 00:00:00+00:00" --to "2024-06-12 00:00:00+00:00"
     python -m linewatch compact --root /wh --out /wh/telemetry_compacted
     python -m linewatch backfill-alerts --root /wh --out /marts/alert_history
-    python -m linewatch ingest --root /wh --inbox /landing/inbox --telemetry /wh/ingested \\
-        --quarantine /wh/quarantine --checkpoint /chk/ingest
+    python -m linewatch ingest --root /wh --messages /marts/messages
+
+The live jobs run until stopped, or with ``--once`` until all stored files are handled. They go
+on from their checkpoint when started again::
+
+    python -m linewatch monitor --root /wh --out /marts/alerts --checkpoint /chk/monitor
+    python -m linewatch live-status --root /wh --out /marts/status --checkpoint /chk/status
+    python -m linewatch maintain --root /wh --summary /marts/summary --log /marts/run_log \\
+        --checkpoint /chk/maintain
+    python -m linewatch live-ingest --root /wh --messages /marts/messages --checkpoint /chk/ingest
 
 A failed summary run is audited in the run log and exits with status 1.
 """
@@ -41,12 +49,18 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("--root", required=True)
     a.add_argument("--out", required=True)
     a.add_argument("--chunk", type=int, default=1_000_000)
-    i = sub.add_parser("ingest", help="take new inbox messages once and append them")
+    i = sub.add_parser("ingest", help="take new inbox messages once and append them to telemetry")
     i.add_argument("--root", required=True)
-    i.add_argument("--inbox", required=True)
-    i.add_argument("--telemetry", required=True)
-    i.add_argument("--quarantine", required=True)
-    i.add_argument("--checkpoint", required=True)
+    i.add_argument("--messages", required=True, help="record of the messages taken and rejected")
+    for name, paths, text in [
+            ("monitor", ["--out"], "raise alerts as telemetry arrives"),
+            ("live-status", ["--out"], "keep each machine's latest state"),
+            ("maintain", ["--summary", "--log"], "keep the hourly summary current"),
+            ("live-ingest", ["--messages"], "append inbox messages as they arrive")]:
+        live = sub.add_parser(name, help=text)
+        for option in ["--root", *paths, "--checkpoint"]:
+            live.add_argument(option, required=True)
+        live.add_argument("--once", action="store_true", help="stop when all stored files are handled")
     return p
 
 
@@ -75,13 +89,36 @@ def main(argv: list[str] | None = None) -> int:
         joined = events.enrich(tables.telemetry(spark, args.root), tables.reasons(spark, args.root))
         backfill.backfill_alerts(spark, joined, args.out, args.chunk)
         return 0
+    if args.job == "ingest":
+        from linewatch.plans import ingest
+        from linewatch.sources import tables
+        taken = ingest.ingest_inbox(spark, tables.inbox(spark, args.root), tables.reasons(spark, args.root),
+                                    tables.table_path(args.root, "machine_telemetry"), args.messages)
+        print(f"{taken.count()} rows appended")
+        return 0
+    _start_live(spark, args).awaitTermination()
+    return 0
+
+
+def _start_live(spark, args):
+    """The streaming query of a live job; its errors end the program."""
     from linewatch.sources import tables
-    from linewatch.streaming import ingest
-    query = ingest.start_ingest(spark, args.inbox, tables.reasons(spark, args.root),
-                               tables.telemetry(spark, args.root), args.telemetry,
-                               args.quarantine, args.checkpoint, available_now=True)
-    query.awaitTermination()
-    return 0 if query.exception() is None else 1
+    from linewatch.streaming import feeds, ingest, io, maintenance, monitor
+    telemetry, reasons = io.table_glob(args.root, "machine_telemetry"), tables.reasons(spark, args.root)
+    if args.job == "monitor":
+        return monitor.start_monitor(spark, telemetry, reasons, args.out, args.checkpoint,
+                                     available_now=args.once)
+    if args.job == "live-status":
+        return feeds.start_live_status(spark, telemetry, reasons, args.out, args.checkpoint,
+                                       available_now=args.once)
+    if args.job == "maintain":
+        return maintenance.start_maintenance(
+            spark, telemetry, reasons, tables.standards(spark, args.root), args.summary, args.log,
+            args.checkpoint, available_now=args.once)
+    return ingest.start_ingest(
+        spark, io.table_glob(args.root, "telemetry_inbox"), reasons,
+        tables.table_path(args.root, "machine_telemetry"), args.messages, args.checkpoint,
+        available_now=args.once)
 
 
 if __name__ == "__main__":

@@ -9,10 +9,11 @@ store (point lookups per id, checkpointed with the query), so the cost per
 micro-batch follows the micro-batch, not the history; on large inboxes use
 the RocksDB state store provider.
 
-First deliveries are then validated with the batch rules, numbered after
-the largest event_id so far, and written to telemetry and the quarantine as
-``batch=<id>`` partitions, so a replayed micro-batch overwrites its own
-output. The inbox is assumed to land in inbox_id order, its landing sequence.
+First deliveries are then validated with the batch rules, numbered after the
+largest event_id so far, and appended to the telemetry table that the reports
+read. ``linewatch.plans.message_log`` records each micro-batch before its
+append, so a replayed one stores only what is missing. The inbox is assumed to
+land in inbox_id order, its landing sequence.
 """
 
 from __future__ import annotations
@@ -22,18 +23,14 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linewatch import schemas as S
 from linewatch.operators import events as E
-from linewatch.operators import ingest as I
+from linewatch.plans.message_log import MessageLog
 from linewatch.session import ship_package
 from linewatch.streaming import io
 
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("inbox_id", T.LongType()), T.StructField("device_msg_id", T.StringType()),
-    T.StructField("gateway_id", T.StringType()), T.StructField("field", T.StringType())])
 INBOX_DDL = ("inbox_id long, received_at timestamp, gateway_id string, device_msg_id string, "
              "payload string")
 TAKEN_STATE = "taken_inbox_id long"
@@ -56,24 +53,21 @@ def first_deliveries(inbox: DataFrame) -> DataFrame:
 
 
 def start_ingest(spark: SparkSession, inbox_source: str, reasons: DataFrame,
-                 stored_telemetry: DataFrame, telemetry_path: str, quarantine_path: str,
-                 checkpoint: str, available_now: bool = False,
+                 telemetry_path: str, log_path: str, checkpoint: str, available_now: bool = False,
                  processing_time: str = "5 seconds", max_files_per_trigger: int | None = None):
-    """``stored_telemetry`` gives the largest event_id stored before the stream."""
-    appended = io.BatchTable(telemetry_path, S.TELEMETRY, key="event_id")
-    quarantine = io.BatchTable(quarantine_path, QUARANTINE_SCHEMA, key="inbox_id")
-    base = io.stored_cursor(spark, checkpoint,
-                            lambda: E.high_water_mark(stored_telemetry).first()[0])
+    """Append accepted messages to ``telemetry_path``; rejects stay in ``log_path``."""
+    log = MessageLog(spark, log_path, telemetry_path)
+    stored = spark.read.schema(S.TELEMETRY).parquet(telemetry_path)
+    before = io.stored_cursor(spark, checkpoint, lambda: E.high_water_mark(stored).first()[0])
+    last = max(before, log.last_event_id())
 
     def write(firsts: DataFrame, batch_id: int) -> None:
-        checked = I.validate(firsts, reasons).persist()
-        try:
-            last = appended.earlier(spark, batch_id).agg(F.max("event_id")).first()[0]
-            after = max(int(base), int(last or 0))
-            appended.write(I.assign_event_ids(I.accepted(checked), after), batch_id)
-            quarantine.write(checked.where(F.col("field").isNotNull()), batch_id)
-        finally:
-            checked.unpersist()
+        nonlocal last
+        replayed = log.decided(batch_id)
+        if not replayed:
+            log.take(firsts, reasons, last, batch_id)
+        log.store(batch_id, resumed=replayed)
+        last = max(last, log.accepted(batch_id).agg(F.max("event_id")).first()[0] or 0)
     stream = first_deliveries(io.inbox_stream(spark, inbox_source, max_files_per_trigger))
     w = stream.writeStream.option("checkpointLocation", f"{checkpoint}/query").foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)

@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewatch import schemas as S
 from linewatch.session import work_dir
 from linewatch.sources import tables as T
-from linewatch.streaming import feeds, ingest, io, monitor
+from linewatch.streaming import feeds, io, monitor
 
 
 def _drain(query) -> None:
@@ -69,16 +68,6 @@ def live_status(spark: SparkSession, root: str) -> DataFrame:
     return io.Snapshots(f"{base}/status", feeds.LIVE_STATUS_SCHEMA).latest(spark)
 
 
-def inbox_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Telemetry rows appended by streaming the whole inbox."""
-    base = work_dir(spark, "inbox_ingest")
-    _drain(ingest.start_ingest(
-        spark, io.table_glob(root, "telemetry_inbox"), T.reasons(spark, root),
-        T.telemetry(spark, root), f"{base}/telemetry", f"{base}/quarantine",
-        f"{base}/checkpoint", available_now=True))
-    return io.BatchTable(f"{base}/telemetry", S.TELEMETRY, key="event_id").read(spark)
-
-
 BREAKDOWN_ALERTS_SQL = """
 SELECT DISTINCT event_id, line_id, machine_id, "timestamp", status_code, status_name,
   cycle_time_sec AS lost_seconds

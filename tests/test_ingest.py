@@ -14,6 +14,9 @@ from linewatch import schemas as S
 from linewatch.operators import constraints as C
 from linewatch.operators import ingest as I
 from linewatch.plans import ingest
+from linewatch.plans.message_log import MessageLog
+from linewatch.sources import storage
+from linewatch.sources import tables as T
 
 RECEIVED = dt.datetime(2024, 6, 15, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -66,7 +69,7 @@ def test_rules_on_made_up_payloads(spark, reasons):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_ingest_matches_rules_on_tables(spark, data_dir, folder):
+def test_ingest_matches_rules_on_tables(spark, data_dir, scratch, folder):
     sf = os.path.join(data_dir, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
@@ -87,11 +90,54 @@ def test_ingest_matches_rules_on_tables(spark, data_dir, folder):
         else:
             accepted.append(row)
     assert {r.inbox_id: r.field for r in ingest.inbox_violations(spark, sf).collect()} == rejects
-    got = ingest.telemetry_ingest(spark, sf).orderBy("event_id").collect()
+    table = f"{scratch}/telemetry"
+    T.telemetry(spark, sf).write.parquet(table)
+    take = lambda: ingest.ingest_inbox(spark, T.inbox(spark, sf), T.reasons(spark, sf), table,
+                                       f"{scratch}/messages")
+    got = take().orderBy("event_id").collect()
     assert [r.event_id for r in got] == list(range(top + 1, top + 1 + len(accepted)))
     for r, want in zip(got, accepted):
         assert (r.line_id, r.machine_id, r.cycle_time_sec, r.status_code) == (
             want["line_id"], want["machine_id"], want["cycle_time_sec"], want["status_code"])
+    log = MessageLog(spark, f"{scratch}/messages", table)
+    assert {r.inbox_id: r.field for r in log.rejected().collect()} == rejects
+    # Readers see the stored rows and the new ones; a second run has nothing to add.
+    assert take().count() == 0
+    stored = spark.read.schema(S.TELEMETRY).parquet(table)
+    assert stored.count() == T.telemetry(spark, sf).count() + len(accepted)
+    assert stored.where(f"event_id > {top}").exceptAll(spark.createDataFrame(got, S.TELEMETRY)).isEmpty()
+
+
+# Made-up gateway messages.
+MESSAGE = '{{"line_id":"L1","machine_id":"M1","cycle_time_sec":{c},"status_code":1}}'
+
+
+def test_stopped_ingest_is_finished_once(spark, reasons, scratch, monkeypatch):
+    table, messages = f"{scratch}/telemetry", f"{scratch}/messages"
+    telemetry_df(spark, [(7, "L", "M", "2024-01-01 08:00:00", "1.00", 1, 0, 1)]).write.parquet(table)
+    inbox = lambda ids: spark.createDataFrame(
+        [(i, RECEIVED, "gw", None if i == 4 else f"m{i % 3}", MESSAGE.format(c=i)) for i in ids], S.INBOX)
+    take = lambda ids: ingest.ingest_inbox(spark, inbox(ids), reasons, table, messages)
+    stored = lambda: sorted((r.event_id, int(r.cycle_time_sec))
+                            for r in spark.read.schema(S.TELEMETRY).parquet(table).collect())
+
+    def stop(*_):
+        raise OSError("made-up storage error")
+
+    with monkeypatch.context() as m:  # decided, but nothing is appended
+        m.setattr(MessageLog, "store", stop)
+        with pytest.raises(OSError):
+            take([1, 2])
+    assert stored() == [(7, 1)]
+    assert take([1, 2, 3, 4, 5]).count() == 2   # 5 repeats 2
+    assert stored() == [(7, 1), (8, 1), (9, 2), (10, 3), (11, 4)]
+    with monkeypatch.context() as m:  # appended, but not marked as stored
+        m.setattr(storage, "touch", stop)
+        with pytest.raises(OSError):
+            ingest.ingest_inbox(spark, spark.createDataFrame(
+                [(6, RECEIVED, "gw", "new", MESSAGE.format(c=6))], S.INBOX), reasons, table, messages)
+    assert take([1, 2, 3, 4, 5]).count() == 0   # also finishes the run before
+    assert stored()[-1] == (12, 6) and len(stored()) == 6
 
 
 def test_gateway_quality_adds_up(spark, sf001):

@@ -12,6 +12,7 @@ from linewatch.operators import alerts as AL
 from linewatch.operators import events as E
 from linewatch.operators import status as ST
 from linewatch.plans import mart
+from linewatch.plans.message_log import MessageLog
 from linewatch.streaming import feeds, io, maintenance, monitor
 from test_golden import EVENTS, EXPECTED_ALERTS, alert_telemetry
 
@@ -147,14 +148,15 @@ def test_ingest_stream_drops_repeats_across_batches(spark, reasons, scratch):
     later = [(5, when, "gw", "b", msg.format(c=7)), (6, when, "gw", "d", msg.format(c=4))]
     land = f"{scratch}/inbox"
     spark.createDataFrame(first, S.INBOX).coalesce(1).write.parquet(f"{land}/a")
-    stored = telemetry_df(spark, [(100, "L", "M", "2024-01-01 08:00:00", "1.00", 1, 0, 1)])
-    args = dict(telemetry_path=f"{scratch}/tel", quarantine_path=f"{scratch}/q",
-                checkpoint=f"{scratch}/chk", available_now=True)
-    _drain(ingest.start_ingest(spark, f"{land}/*", reasons, stored, **args))
+    table = f"{scratch}/telemetry"
+    telemetry_df(spark, [(100, "L", "M", "2024-01-01 08:00:00", "1.00", 1, 0, 1)]).write.parquet(table)
+    args = dict(telemetry_path=table, log_path=f"{scratch}/messages", checkpoint=f"{scratch}/chk",
+                available_now=True)
+    _drain(ingest.start_ingest(spark, f"{land}/*", reasons, **args))
     spark.createDataFrame(later, S.INBOX).coalesce(1).write.parquet(f"{land}/b")
-    _drain(ingest.start_ingest(spark, f"{land}/*", reasons, stored, **args))
-    got = io.BatchTable(f"{scratch}/tel", S.TELEMETRY, key="event_id").read(spark).collect()
+    _drain(ingest.start_ingest(spark, f"{land}/*", reasons, **args))
+    got = spark.read.schema(S.TELEMETRY).parquet(table).collect()
     assert sorted((r.event_id, str(r.cycle_time_sec)) for r in got) == [
-        (101, "1.00"), (102, "2.00"), (103, "4.00")]
-    q = io.BatchTable(f"{scratch}/q", ingest.QUARANTINE_SCHEMA, key="inbox_id").read(spark)
-    assert [(r.inbox_id, r.field) for r in q.collect()] == [(4, "line_id")]
+        (100, "1.00"), (101, "1.00"), (102, "2.00"), (103, "4.00")]
+    rejected = MessageLog(spark, f"{scratch}/messages", table).rejected().collect()
+    assert [(r.inbox_id, r.field) for r in rejected] == [(4, "line_id")]
