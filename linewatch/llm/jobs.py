@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewatch.llm import (chat, line_quality, near_copies, packing, repetition, substrings, tokens,
-                           toxicity, urls, winnowing)
+from linewatch.llm import (best_fit, chat, line_quality, near_copies, packing, periodic, repetition,
+                           spelling, substrings, tokens, toxicity, urls, winnowing)
 
 # Which hosts and paths of a crawl are wanted; the longest fitting rule wins.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
@@ -116,3 +116,26 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.length(read.learned).cast("long").alias("loss_chars"),
         F.sha2(read.learned, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the longest one, and digests of
+    all of them and of the text with one period left of each."""
+    found = F.col("periodic")
+    # The greatest length, then the smallest start, then the smallest period.
+    longest = F.array_max(F.transform(found.runs, lambda r: F.struct(
+        r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform(found.runs, lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return periodic.periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size(found.runs).cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(found.collapsed, 256).alias("collapsed_sha256"))
+
+
+def best_fit_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in windows filled by best fit, with
+    a checksum of its token ids."""
+    return best_fit.pack_best_fit(table(spark, root, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
