@@ -9,21 +9,18 @@ such chunks of a partner can lie. Equal pairs are joined, and an exact test of
 what they leave out decides. With three quarters of a word in the key, no key
 is shared by many words, however large the vocabulary.
 
-Only the vocabulary is shuffled: words are counted where their text is read.
+Only the vocabulary is shuffled: words are counted where their text is read, and
+all of the work is done by built-in functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewatch.llm.components import cut_lineage
-from linewatch.llm.words import runs
-from linewatch.session import ship_package
 
 NOT_LETTERS = "[^A-Za-zÀ-ÿ]+"
 MIN_CHARS = 5
@@ -31,42 +28,17 @@ MIN_COUNT = 3
 # The usual form of a word is at least so many times as frequent.
 FORM_RATIO = 2
 PARTS = 4
-# Different words counted at once before their counts are passed on.
-COUNTED = 1 << 18
 
 
 def count_words(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS,
                 min_count: int = MIN_COUNT) -> DataFrame:
     """Words of all texts with their number of occurrences ``n``. A word is a
     run of Latin letters with A-Z read as a-z; null texts have none."""
-    ship_package(docs.sparkSession)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
-
-        def added() -> pa.RecordBatch:
-            table = pa.concat_tables(parts).group_by("word").aggregate([("n", "sum")])
-            return table.select(["word", "n_sum"]).rename_columns(["word", "n"]).combine_chunks()
-
-        for batch in batches:
-            for texts in runs(batch.column(0)):
-                split = pc.split_pattern_regex(pc.ascii_lower(texts.cast(pa.string())), NOT_LETTERS)
-                words = pc.value_counts(split.flatten())
-                found = pa.table({"word": words.field(0), "n": words.field(1)})
-                parts.append(found.filter(pc.greater_equal(pc.utf8_length(found["word"]), min_chars)))
-                size += len(parts[-1])
-                if size > COUNTED:
-                    parts = [added()]
-                    size = len(parts[0])
-                    if size > COUNTED // 2:
-                        yield from parts[0].to_batches()
-                        parts, size = [], 0
-        if parts:
-            yield from added().to_batches()
-
-    return (docs.select(F.col(text)).where(F.col(text).isNotNull())
-            .mapInArrow(count, "word string, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    found = docs.select(F.explode(F.split(F.col(text), NOT_LETTERS)).alias("word"))
+    written = found.where(F.length("word") >= min_chars).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    # Each spelling is put in lower case once, not each occurrence.
+    word = F.translate("word", ascii_uppercase, ascii_lowercase)
+    return written.groupBy(word.alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
 def _bound(length: Column, part: Column | int) -> Column:

@@ -37,15 +37,13 @@ def made_up_texts():
     return texts + [chain, None, "", "١٢ 3", "once", "aaaaa" * 40, "Ærøskøbing ærøskøbing ÆRØSKØBING Ærøskøbinh " * 3]
 
 
-def test_variants_equal_all_pairs(spark, monkeypatch):
+def test_variants_equal_all_pairs(spark):
     data = [(i, t, "x") for i, t in enumerate(made_up_texts())]
     docs = spark.createDataFrame(data, "doc_id long, text string, word string")
     want = plain_variants([t for _, t, _ in data])
     assert max(n for _, _, n, *_ in want) > 8
-    for counted in (1 << 18, 20):
-        monkeypatch.setattr(spelling, "COUNTED", counted)
-        got = spelling.spelling_variants(docs).select("word", "n", "n_near", "form", "form_n", "root").collect()
-        assert len(got) == len(want) and set(map(tuple, got)) == want
+    got = spelling.spelling_variants(docs).select("word", "n", "n_near", "form", "form_n", "root").collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
 def test_no_words(spark):
