@@ -11,7 +11,9 @@ very common length is no burden to a single task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,8 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 from linewatch.functions.sizing import small_side
 from linewatch.llm.components import cut_lineage
 from linewatch.llm.tokens import Encoder, PreTokens, default_path
-from linewatch.llm.words import find_words, runs
+from linewatch.llm.words import (BYTE_BASE, BYTE_VALUES, CASELESS, SPACE, Rolling, mix, runs,
+                                  text_bytes)
 from linewatch.session import ship_package
 
 CAPACITY = 2048
@@ -31,27 +34,104 @@ END_ID = 0
 SLOTS = "length long, first_rank long, items long, a_window long, first_window long, first_offset long"
 
 
-class SpacedEncoder(Encoder):
-    """Token ids of a tokenizer that drops white space and never joins words
-    across it: each different word is encoded once while it stays in the memo."""
+SPACES, LETTERS, DIGITS, OTHERS = range(4)
+
+
+def _kinds() -> np.ndarray:
+    """Kinds of bytes. Every byte from 0xC3 up to the end of Latin-1 letters is a letter here."""
+    kinds = np.full(256, OTHERS, np.uint8)
+    for kind, chars in ((SPACES, SPACE), (DIGITS, b"0123456789"), (LETTERS, bytes([
+            *range(65, 91), *range(97, 123), 0xC3, *range(0x80, 0xC0)]))):
+        kinds[np.frombuffer(chars, np.uint8)] = kind
+    return kinds
+
+
+def _byte_chars() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary: its own
+    if that can be printed, else one from 256 on."""
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in own)}
+
+
+BYTE_CHARS = _byte_chars()
+
+
+def _as_chars(part: bytes) -> str:
+    return part.decode().lower().encode().decode("latin-1").translate(BYTE_CHARS)
+
+
+class PartEncoder(Encoder):
+    """Token ids of a tokenizer that reads A-Z as a-z, drops white space, and
+    encodes runs of letters, single digits and runs of other characters apart.
+
+    Each different part is encoded once while it stays in the memo. Words with
+    characters beyond Latin-1 letters, an apostrophe (which may begin a part of
+    its own) or the first character of a special token are one part each.
+    """
+
+    KINDS = _kinds()
 
     def __init__(self, path: str):
         super().__init__(path, (np.zeros(0, np.uint64), np.zeros(0, np.uint32)))
+        self.whole_word = np.zeros(256, bool)
+        self.whole_word[0xC4:] = self.whole_word[0xC2] = True
+        self.opens_special = np.isin(np.arange(256), [s[0] for s in self.special])
+        self.whole_word[ord("'")] = True
+        self.whole_word |= self.opens_special
+        apart = re.escape(bytes(np.flatnonzero(self.whole_word[:128]).tolist()))
+        self.plain = re.compile(
+            rb"(?:[^%b\x80-\xFF]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])*" % apart).fullmatch
 
     def _split(self, texts: pa.Array) -> tuple[PreTokens, np.ndarray]:
-        words = find_words(texts)
-        return (PreTokens(words.data.tobytes(), words.first, words.last, words.hashes, words.bounds),
-                np.zeros(0, np.int64))
+        data, offsets = text_bytes(texts)
+        n, kind = len(data), self.KINDS[data]
+        edge = np.ones(n + 1, bool)
+        edge[1:-1] = (kind[1:] != kind[:-1]) | (kind[1:] == DIGITS)
+        edge[offsets] = True
+        odd = self.whole_word[data]
+        # The signs for times and divided by lie among the Latin-1 letters.
+        odd[:-1] |= (data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))
+        odd = np.flatnonzero(odd)
+        exact = np.zeros(0, np.int64)
+        if len(odd):
+            # Edges within the words around these bytes go.
+            stops = np.unique(np.concatenate([offsets, np.flatnonzero(kind == SPACES)]))
+            at = np.searchsorted(stops, odd, "right")
+            low, high = stops[at - 1], stops[at]
+            low = low + (kind[low] == SPACES)
+            inner = np.zeros(n + 2, np.int64)
+            first = np.concatenate([[True], low[1:] != low[:-1]])
+            inner[low[first] + 1] += 1
+            inner[high[first]] -= 1
+            edge &= np.cumsum(inner)[:n + 1] == 0
+            exact = np.unique(low[self.opens_special[data[odd]]])
+        bounds = np.flatnonzero(edge)
+        first, last = bounds[:-1], bounds[1:]
+        words = kind[first] != SPACES if n else np.zeros(0, bool)
+        first, last = first[words], last[words]
+        sizes = (last - first).astype(np.uint64)
+        hashes = mix(Rolling(CASELESS.values[data], BYTE_BASE).of(first, last) + sizes) if n else sizes
+        if len(exact):
+            # Special tokens are told apart by case.
+            which = np.searchsorted(first, exact)
+            hashes[which] = mix(Rolling(BYTE_VALUES[data], BYTE_BASE).of(first[which], last[which]) + np.uint64(1 << 40))
+        return PreTokens(data.tobytes(), first, last, hashes, np.searchsorted(first, offsets)), np.zeros(0, np.int64)
 
     def _merge(self, pre: PreTokens, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        words = [pre.text[a:b].decode("utf-8", "replace")
-                 for a, b in zip(pre.first[which].tolist(), pre.last[which].tolist())]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        parts = [pre.text[a:b] for a, b in zip(pre.first[which].tolist(), pre.last[which].tolist())]
+        # What is one part to the tokenizer as well goes to its merges at once.
+        merge = self.tokenizer.model.tokenize
+        ids = [[t.id for t in merge(part.lower().decode() if part.isalnum() else _as_chars(part))]
+               if part.isalnum() or self.plain(part) else None for part in parts]
+        others = [i for i, own in enumerate(ids) if own is None]
+        for i, got in zip(others, self.tokenizer.encode_batch_fast(
+                [parts[i].decode("utf-8", "replace") for i in others], add_special_tokens=False)):
+            ids[i] = got.ids
         sizes = np.fromiter(map(len, ids), np.int32, len(ids))
-        return sizes, np.fromiter((i for e in ids for i in e), np.uint32, int(sizes.sum()))
+        return sizes, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
 
 
-_encoders: dict[str, SpacedEncoder] = {}
+_encoders: dict[str, PartEncoder] = {}
 
 
 def plan(counts: np.ndarray, capacity: int) -> list[tuple[int, ...]]:
@@ -112,7 +192,7 @@ def cut_pieces(docs: DataFrame, keep: str, text: str, capacity: int, path: str)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if path not in _encoders:
-            _encoders[path] = SpacedEncoder(path)
+            _encoders[path] = PartEncoder(path)
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             at = 0
@@ -148,7 +228,7 @@ def pack_best_fit(docs: DataFrame, keep: str = "doc_id", text: str = "text", cap
     numbers. Repeated rows are documents of their own.
 
     ``path`` is a file of the ``tokenizers`` library that every worker can read,
-    of a tokenizer that drops white space; by default ``word_bpe_49k.json`` in
+    of a tokenizer as ``PartEncoder`` describes; by default ``word_bpe_49k.json`` in
     the folder that the environment variable TOKENIZER_DIR names.
     """
     spark = docs.sparkSession
