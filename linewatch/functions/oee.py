@@ -18,6 +18,7 @@ Pillars:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -57,24 +58,27 @@ def quality(good, produced) -> Column:
 
 
 def oee(a, p, q) -> Column:
-    """round(a*p*q/10000, 2) from already rounded pillars.
+    """round(a*p*q/10000, 2) from already rounded pillars, exact up to decimal(12,2) each.
 
-    Pillars are narrowed to decimal(9,2) so the triple product stays exact;
-    a pillar beyond that range (only possible from corrupt counts) yields
-    NULL, which the summary constraints then reject.
+    The product is rounded to hundreds before it is divided, since its digits
+    would not all fit behind the point.
     """
-    a9, p9, q9 = (_c(x).try_cast("decimal(9,2)") for x in (a, p, q))
-    return F.round(a9 * p9 * q9 * _dec("0.0001"), 2)
+    a12, p12, q12 = (_c(x).try_cast("decimal(12,2)") for x in (a, p, q))
+    return F.round(a12 * p12 * q12, -2) * _dec("0.0001")
 
 
-def as_pct(c) -> Column:
-    """Store a percentage as decimal(5,2); NULL if it cannot be stored."""
-    return _c(c).try_cast("decimal(5,2)")
+@dataclass(frozen=True)
+class Widths:
+    """Decimal types of summed seconds, the three pillars and OEE; what does not fit is NULL."""
 
+    seconds: str
+    pillar: str
+    oee: str
 
-def as_seconds(c) -> Column:
-    """Store summed seconds as decimal(10,2); NULL if it cannot be stored."""
-    return _c(c).try_cast("decimal(10,2)")
+
+# As the hourly summary stores them; and wide enough for odd counts and long periods.
+STORED = Widths("decimal(10,2)", "decimal(5,2)", "decimal(5,2)")
+WIDE = Widths("decimal(16,2)", "decimal(12,2)", "decimal(18,2)")
 
 
 def exact_mean_pct(c) -> Column:

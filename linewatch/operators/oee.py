@@ -35,15 +35,12 @@ def unit_aggregates() -> list[Column]:
     ]
 
 
-def state_aggregates() -> list[Column]:
+def state_aggregates(widths: X.Widths = X.STORED) -> list[Column]:
     cat = F.col("category")
-    return [
-        X.as_seconds(_seconds_where(F.col("status_code") == S.RUNNING_CODE))
-        .alias("operating_time_sec"),
-        X.as_seconds(_seconds_where(cat == S.UNPLANNED)).alias("unplanned_downtime_sec"),
-        X.as_seconds(_seconds_where(cat == S.PLANNED)).alias("planned_downtime_sec"),
-        X.as_seconds(_seconds_where(cat == S.IDLE)).alias("idle_time_sec"),
-    ]
+    states = {"operating_time_sec": F.col("status_code") == S.RUNNING_CODE,
+              "unplanned_downtime_sec": cat == S.UNPLANNED, "planned_downtime_sec": cat == S.PLANNED,
+              "idle_time_sec": cat == S.IDLE}
+    return [_seconds_where(state).try_cast(widths.seconds).alias(name) for name, state in states.items()]
 
 
 def with_hour(events: DataFrame) -> DataFrame:
@@ -76,7 +73,8 @@ def ideal_times(machine_ids: DataFrame, standards: DataFrame) -> DataFrame:
         F.col("ideal_cycle_time_sec").isNotNull().alias("has_standard"))
 
 
-def score(measures: DataFrame, standards: DataFrame, key: list[str] = S.MART_KEY) -> DataFrame:
+def score(measures: DataFrame, standards: DataFrame, key: list[str] = S.MART_KEY,
+          widths: X.Widths = X.STORED) -> DataFrame:
     """Add the four pillars to measures per ``key`` (machine-hours by default).
 
     The ideal time is joined after aggregation, so the standards lookup
@@ -93,17 +91,17 @@ def score(measures: DataFrame, standards: DataFrame, key: list[str] = S.MART_KEY
     m = m.withColumn("_a", a).withColumn("_p", p).withColumn("_q", q)
     return m.select(
         *key, *S.MART_COUNTS, *S.MART_SECONDS,
-        X.as_pct("_a").alias("availability_pct"),
-        X.as_pct("_p").alias("performance_pct"),
-        X.as_pct("_q").alias("quality_pct"),
-        X.as_pct(X.oee("_a", "_p", "_q")).alias("oee_pct"))
+        F.col("_a").try_cast(widths.pillar).alias("availability_pct"),
+        F.col("_p").try_cast(widths.pillar).alias("performance_pct"),
+        F.col("_q").try_cast(widths.pillar).alias("quality_pct"),
+        X.oee("_a", "_p", "_q").try_cast(widths.oee).alias("oee_pct"))
 
 
-def hourly_oee(joined: DataFrame, standards: DataFrame) -> DataFrame:
+def hourly_oee(joined: DataFrame, standards: DataFrame, widths: X.Widths = X.STORED) -> DataFrame:
     """The hourly OEE mart rows from joined events (15 columns)."""
     measures = with_hour(joined).groupBy(*S.MART_KEY).agg(
-        *unit_aggregates(), *state_aggregates())
-    return score(measures, standards)
+        *unit_aggregates(), *state_aggregates(widths))
+    return score(measures, standards, widths=widths)
 
 
 def touched_hours(joined_new: DataFrame) -> DataFrame:

@@ -48,25 +48,23 @@ def line_health_summary(health: DataFrame) -> DataFrame:
 def newest_distinct(events: DataFrame, n: int, ascending: bool = False) -> DataFrame:
     """The ``n`` rows with the highest (or lowest) distinct event_ids, ordered.
 
-    A top-k keeps k rows per partition and merges them, with no shuffle of
-    the table. Copies of an event could fill slots, so the k rows are
-    deduped and k is widened until n distinct ids are found or the input is
-    exhausted; then only rows at or beyond the n-th id are read again, a
-    range that prunes Parquet row groups by their event_id statistics.
+    A top-k keeps 2n ids per partition and merges them, with no shuffle of
+    the table. Copies of an event may fill places, so the search goes on
+    beyond the last id found until there are n or the input is exhausted: no
+    step collects more than 2n ids. Then only rows up to the n-th id are read
+    again, a range that prunes Parquet row groups by their event_id statistics.
     """
     n = int(n)
     if n <= 0:
         return events.limit(0)
     order = F.col("event_id").asc() if ascending else F.col("event_id").desc()
-    k = 2 * n
-    while True:
-        top = events.select("event_id").orderBy(order).limit(k)
-        rows = top.collect()
-        ids = sorted({r.event_id for r in rows}, reverse=not ascending)
-        if len(ids) >= n or len(rows) < k:
+    ids, left = [], events.select("event_id")
+    while len(ids) < n:
+        rows = left.orderBy(order).limit(2 * n).collect()
+        ids += sorted({r.event_id for r in rows}, reverse=not ascending)
+        if len(rows) < 2 * n:
             break
-        # k rows held fewer than n distinct ids: copies are dense, widen.
-        k *= 4
+        left = left.where(F.col("event_id") > ids[-1] if ascending else F.col("event_id") < ids[-1])
     if not ids:
         return events.limit(0)
     if len(ids) < n:

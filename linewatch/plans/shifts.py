@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewatch import schemas as S
-from linewatch.functions.oee import ratio_pct
+from linewatch.functions.oee import WIDE, ratio_pct
 from linewatch.functions.timecols import utc_date
 from linewatch.operators import events as E
 from linewatch.operators import oee as O
@@ -37,11 +36,8 @@ def shift_oee(spark: SparkSession, root: str) -> DataFrame:
     """OEE per machine and shift, from the shift's summed units and seconds."""
     joined = E.joined_events(T.telemetry(spark, root), T.reasons(spark, root), OEE_INPUT)
     measures = with_shift(joined, T.read_table(spark, root, "machine_shift_calendar")).groupBy(
-        *SHIFT_KEY, "shift_end", "shift_name").agg(*O.unit_aggregates(), *O.state_aggregates())
-    scored = O.score(measures, T.standards(spark, root), [*SHIFT_KEY, "shift_end", "shift_name"])
-    kinds = {**{c: "decimal(16,2)" for c in S.MART_SECONDS}, **{c: "decimal(12,2)" for c in S.MART_PCTS},
-             "oee_pct": "decimal(18,2)"}
-    return scored.withColumns({c: F.col(c).cast(kind) for c, kind in kinds.items()})
+        *SHIFT_KEY, "shift_end", "shift_name").agg(*O.unit_aggregates(), *O.state_aggregates(WIDE))
+    return O.score(measures, T.standards(spark, root), [*SHIFT_KEY, "shift_end", "shift_name"], WIDE)
 
 
 def first_pass_yield(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +46,7 @@ def first_pass_yield(spark: SparkSession, root: str) -> DataFrame:
         .select("event_id", "line_id", "timestamp", "good_units", "defect_units").distinct()
     again = T.read_table(spark, root, "machine_rework").where("reworked_units > 0").groupBy("event_id") \
         .agg(F.sum("reworked_units").alias("_again"))
-    reworked = F.least(F.coalesce("_again", F.lit(0)), F.greatest("good_units", F.lit(0))).cast("long")
+    reworked = F.least(F.coalesce("_again", F.lit(0)), "good_units").cast("long")
     daily = (events.join(again, "event_id", "left").withColumn("reworked_units", reworked)
              .groupBy("line_id", utc_date("timestamp").alias("day"))
              .agg(*[F.sum(c).alias(c) for c in ("good_units", "defect_units", "reworked_units")]))

@@ -12,7 +12,7 @@ import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 _ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?"
-                  r"(Z|[+-]\d{2}:\d{2})?$")
+                  r"(Z|[+-]\d{2}:\d{2})?\Z")
 MISSING = object()
 
 
@@ -55,7 +55,7 @@ def _whole(x):
     if isinstance(x, bool):
         return None
     if isinstance(x, str):
-        if not re.match(r"^[+-]?\d+$", x.strip()):
+        if not re.fullmatch(r"[+-]?\d+", x.strip(" ")):
             return None
         v = int(x.strip())
     elif isinstance(x, (int, float)):

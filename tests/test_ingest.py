@@ -46,6 +46,8 @@ PAYLOADS = [
     '{"line_id":"L1","machine_id":"M1"}',
     '{"line_id":"L1","machine_id":"M1","cycle_time_sec":null}',
     '{"line_id":"L1","machine_id":"M1","timestamp":"2024-06-15T12:00',
+    '{"line_id":"L1","machine_id":"M1","timestamp":"2024-06-15T12:00:00Z\\n","cycle_time_sec":1}',
+    '{"line_id":"L1","machine_id":"M1","cycle_time_sec":1,"good_units":"4\\n"}',
     '[1, 2, 3]',
     '"just text"',
     '{"line_id":"","machine_id":"M1","cycle_time_sec":true}',
