@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
 from linewatch import schemas as S
+from linewatch.functions.oee import STORED, Widths
 from linewatch.functions.timecols import MICROS_PER_HOUR, utc_date
 from linewatch.operators import constraints as C
 from linewatch.operators import events as E
@@ -108,7 +109,8 @@ def refresh_summary(spark: SparkSession, computed: DataFrame, summary_path: str,
     try:
         fresh_path = storage.staging_path(stage_root, "fresh")
         staged_paths.append(fresh_path)
-        computed.select(*S.OEE_COLUMNS).withColumn("created_at", F.lit(start).cast("timestamp")) \
+        stored_types = [F.col(c).try_cast(S.SUMMARY[c].dataType).alias(c) for c in S.OEE_COLUMNS]
+        computed.select(*stored_types).withColumn("created_at", F.lit(start).cast("timestamp")) \
             .write.parquet(fresh_path)
         fresh = spark.read.schema(S.SUMMARY).parquet(fresh_path)
         tally = fresh.agg(F.count(F.lit(1)).alias("rows"),
@@ -142,6 +144,28 @@ def computed_hours(spark: SparkSession, tel: DataFrame, reasons: DataFrame,
     return O.hourly_oee(E.joined_events(tel, reasons, OEE_INPUT), standards)
 
 
+def recompute_touched(stored: DataFrame, reasons: DataFrame, standards: DataFrame,
+                      touched: DataFrame, widths: Widths = STORED) -> DataFrame:
+    """Hourly OEE rows of the ``touched`` machine-hours from stored telemetry.
+
+    Only the touched hours are read, as time ranges that reach the scan, and
+    only their machines kept, before copies are removed.
+    """
+    hours = sorted(r[0] for r in touched.select(F.unix_micros("hour_bucket")).distinct().collect())
+    spans: list[list[int]] = []
+    for h in hours:
+        if spans and h == spans[-1][1]:
+            spans[-1][1] = h + MICROS_PER_HOUR
+        else:
+            spans.append([h, h + MICROS_PER_HOUR])
+    ts, inside = F.col("timestamp"), F.lit(False)
+    for lo, hi in spans:
+        inside = inside | ((ts >= F.timestamp_micros(F.lit(lo))) & (ts < F.timestamp_micros(F.lit(hi))))
+    keys = touched.select(*S.MART_KEY).distinct()
+    wanted = O.with_hour(stored.where(inside)).join(keys, S.MART_KEY, "left_semi").drop("hour_bucket")
+    return O.hourly_oee(E.joined_events(wanted, reasons, OEE_INPUT), standards, widths)
+
+
 def hours_between(tel: DataFrame, from_hour, to_hour) -> DataFrame:
     """Telemetry of the whole hours h with from_hour <= h < to_hour.
 

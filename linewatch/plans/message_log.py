@@ -25,6 +25,7 @@ from linewatch.sources import storage
 
 RUN = "run="
 STORED = "_STORED"
+SUMMARISED = "_SUMMARISED"
 TAKEN = T.StructType([
     T.StructField("inbox_id", T.LongType()), T.StructField("device_msg_id", T.StringType()),
     T.StructField("gateway_id", T.StringType()), T.StructField("field", T.StringType()),
@@ -60,9 +61,22 @@ class MessageLog:
         return self.read().where("field is not null").select(
             "inbox_id", "device_msg_id", "gateway_id", "field")
 
-    def accepted(self, run: int) -> DataFrame:
-        """The telemetry rows of a run."""
-        return self.read([run]).where("field is null").select(*S.TELEMETRY_COLUMNS)
+    def accepted(self, *runs: int, also: tuple[str, ...] = ()) -> DataFrame:
+        """The telemetry rows of some runs, with the columns ``also`` of their messages."""
+        return self.read(list(runs)).where("field is null").select(*also, *S.TELEMETRY_COLUMNS)
+
+    def not_summarised(self) -> list[int]:
+        """Runs since the last one whose hours were brought up to date in the summary, newest first."""
+        runs = []
+        for run in reversed(self.started()):
+            if storage.exists(self.spark, f"{self._folder(run)}/{SUMMARISED}"):
+                break
+            runs.append(run)
+        return runs
+
+    def summarised(self, run: int) -> None:
+        """Note that the hours of all runs up to ``run`` are up to date."""
+        storage.touch(self.spark, f"{self._folder(run)}/{SUMMARISED}")
 
     def last_event_id(self) -> int:
         """The largest event_id given so far (0 if none); ids rise from run to run."""

@@ -66,6 +66,10 @@ def hourly_features(joined: DataFrame) -> DataFrame:
         F.when(before_next, (F.lead("breakdowns").over(w) > 0).cast("double")).alias("label"))
 
 
+RISKS = ("line_id string, machine_id string, scored_hour timestamp, breakdown_risk double, "
+         "likely_breakdown boolean, model_test_auc double")
+
+
 def _pipeline() -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
@@ -74,11 +78,13 @@ def _pipeline() -> Pipeline:
     ])
 
 
-def train(features: DataFrame) -> RiskModel:
-    """Fit on the earlier hours, measure AUC on the later ones."""
+def train(features: DataFrame) -> RiskModel | None:
+    """Fit on the earlier hours, measure AUC on the later ones; None if no hour has a next one."""
     labelled = features.where(F.col("label").isNotNull())
     cutoff = labelled.select(F.unix_micros("hour_bucket").alias("us")).agg(
         F.percentile_approx("us", TRAIN_SHARE)).first()[0]
+    if cutoff is None:
+        return None
     is_train = F.unix_micros("hour_bucket") <= F.lit(cutoff)
     model = _pipeline().fit(labelled.where(is_train))
     test = model.transform(labelled.where(~is_train))
@@ -101,10 +107,13 @@ def score_latest(model: RiskModel, features: DataFrame) -> DataFrame:
 
 
 def breakdown_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train on the folder's telemetry history and score every machine's latest hour."""
+    """Train on the folder's telemetry history and score every machine's latest hour.
+
+    There are no rows while no machine has reported in two hours running.
+    """
     joined = E.joined_events(T.telemetry(spark, root), T.reasons(spark, root),
                              ["event_id", "line_id", "machine_id", "timestamp",
                               "cycle_time_sec", "good_units", "defect_units", "status_code"])
     feats = hourly_features(joined).persist()
     model = train(feats)
-    return score_latest(model, feats)
+    return score_latest(model, feats) if model else spark.createDataFrame([], RISKS)

@@ -18,7 +18,7 @@ land in inbox_id order, its landing sequence.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +54,13 @@ def first_deliveries(inbox: DataFrame) -> DataFrame:
 
 def start_ingest(spark: SparkSession, inbox_source: str, reasons: DataFrame,
                  telemetry_path: str, log_path: str, checkpoint: str, available_now: bool = False,
-                 processing_time: str = "5 seconds", max_files_per_trigger: int | None = None):
-    """Append accepted messages to ``telemetry_path``; rejects stay in ``log_path``."""
+                 processing_time: str = "5 seconds", max_files_per_trigger: int | None = None,
+                 then: Callable[[DataFrame, int], None] | None = None):
+    """Append accepted messages to ``telemetry_path``; rejects stay in ``log_path``.
+
+    ``then`` gets the stored rows of each micro-batch, with their inbox_id, and
+    its number. It is called again with the same rows if the stream stops in it.
+    """
     log = MessageLog(spark, log_path, telemetry_path)
     stored = spark.read.schema(S.TELEMETRY).parquet(telemetry_path)
     before = io.stored_cursor(spark, checkpoint, lambda: E.high_water_mark(stored).first()[0])
@@ -64,10 +69,14 @@ def start_ingest(spark: SparkSession, inbox_source: str, reasons: DataFrame,
     def write(firsts: DataFrame, batch_id: int) -> None:
         nonlocal last
         replayed = log.decided(batch_id)
-        if not replayed:
+        if replayed:  # its messages are known, but the ids that the stream remembers must be kept again
+            firsts.write.format("noop").mode("overwrite").save()
+        else:
             log.take(firsts, reasons, last, batch_id)
         log.store(batch_id, resumed=replayed)
         last = max(last, log.accepted(batch_id).agg(F.max("event_id")).first()[0] or 0)
+        if then:
+            then(log.accepted(batch_id, also=("inbox_id",)), batch_id)
     stream = first_deliveries(io.inbox_stream(spark, inbox_source, max_files_per_trigger))
     w = stream.writeStream.option("checkpointLocation", f"{checkpoint}/query").foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)

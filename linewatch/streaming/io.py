@@ -139,6 +139,7 @@ class Snapshots:
             storage.remove_own(df.sparkSession, self.written.pop(0))
 
     def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest copy, or the newest one written before a micro-batch."""
         versions = [v for v in self._versions(spark) if before is None or v < before]
         if not versions:
             return spark.createDataFrame([], self.schema)

@@ -11,41 +11,16 @@ harmless and needs no watermark, which would drop late events.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linewatch import schemas as S
-from linewatch.functions.timecols import MICROS_PER_HOUR
 from linewatch.operators import events as E
 from linewatch.operators import oee as O
 from linewatch.plans import mart
-from linewatch.plans.oee import OEE_INPUT
 from linewatch.streaming import io
 
 JOB_NAME = "hourly_oee_stream_maintenance"
 
 
-def recompute_touched(stored: DataFrame, reasons: DataFrame, standards: DataFrame,
-                      touched: DataFrame) -> DataFrame:
-    """Hourly OEE rows of the ``touched`` machine-hours from stored telemetry.
-
-    Only the touched hours are read, as time ranges that reach the scan, and
-    only their machines kept, before copies are removed.
-    """
-    hours = sorted(r[0] for r in touched.select(F.unix_micros("hour_bucket")).distinct().collect())
-    spans: list[list[int]] = []
-    for h in hours:
-        if spans and h == spans[-1][1]:
-            spans[-1][1] = h + MICROS_PER_HOUR
-        else:
-            spans.append([h, h + MICROS_PER_HOUR])
-    ts, inside = F.col("timestamp"), F.lit(False)
-    for lo, hi in spans:
-        inside = inside | ((ts >= F.timestamp_micros(F.lit(lo))) & (ts < F.timestamp_micros(F.lit(hi))))
-    keys = touched.select(*S.MART_KEY).distinct()
-    wanted = O.with_hour(stored.where(inside)).join(keys, S.MART_KEY, "left_semi").drop("hour_bucket")
-    return O.hourly_oee(E.joined_events(wanted, reasons, OEE_INPUT), standards)
-
-
 def start_maintenance(spark: SparkSession, source: str, reasons: DataFrame,
                       standards: DataFrame, summary_path: str, log_path: str, checkpoint: str,
                       available_now: bool = False, processing_time: str = "60 seconds",
@@ -53,7 +28,7 @@ def start_maintenance(spark: SparkSession, source: str, reasons: DataFrame,
     def write(batch: DataFrame, batch_id: int) -> None:
         touched = O.touched_hours(E.enrich(batch, reasons)).persist()
         stored = spark.read.schema(S.TELEMETRY).parquet(source)
-        computed = recompute_touched(stored, reasons, standards, touched)
+        computed = mart.recompute_touched(stored, reasons, standards, touched)
         mart.refresh_summary(spark, computed, summary_path, log_path, job_name=JOB_NAME)
         touched.unpersist()
     stream = io.telemetry_stream(spark, source, max_files_per_trigger)

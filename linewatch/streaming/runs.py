@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linewatch.session import work_dir
 from linewatch.sources import tables as T
-from linewatch.streaming import feeds, io, monitor
+from linewatch.streaming import feeds, io, monitor, trouble
 
 
 def _drain(query) -> None:
@@ -68,6 +68,14 @@ def live_status(spark: SparkSession, root: str) -> DataFrame:
     return io.Snapshots(f"{base}/status", feeds.LIVE_STATUS_SCHEMA).latest(spark)
 
 
+def silence_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Silences of machines over the telemetry table, open ones with a null ``resumed_at``."""
+    base = work_dir(spark, "silence_alerts")
+    _drain(trouble.start_silence_alerts(spark, io.table_glob(root, "machine_telemetry"), f"{base}/alerts",
+                                        f"{base}/checkpoint", available_now=True))
+    return trouble.read_silences(spark, f"{base}/alerts")
+
+
 BREAKDOWN_ALERTS_SQL = """
 SELECT DISTINCT event_id, line_id, machine_id, "timestamp", status_code, status_name,
   cycle_time_sec AS lost_seconds
@@ -96,3 +104,12 @@ SELECT DISTINCT event_id, "timestamp", line_id, machine_id, status_name, categor
 FROM machine_telemetry t JOIN downtime_reasons r USING (status_code)
 ORDER BY event_id DESC LIMIT 10
 """
+
+SILENCE_ALERTS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, line_id, machine_id, "timestamp" AS t FROM machine_telemetry),
+m AS (SELECT *, max(t) OVER (PARTITION BY line_id, machine_id ORDER BY event_id
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS silent_from FROM e)
+SELECT line_id, machine_id, silent_from, t AS resumed_at FROM m WHERE t > silent_from + INTERVAL 1 hour
+UNION ALL SELECT line_id, machine_id, max(t), NULL FROM e GROUP BY line_id, machine_id
+HAVING max(t) + INTERVAL 1 hour < (SELECT max(t) FROM e)
+"""
