@@ -3,7 +3,8 @@
 Alternating stars: each round ties the neighbours of a node to the smallest of
 them, first the larger neighbours, then the smaller ones, until every
 component is one star around its smallest node. Minima are aggregated before
-each shuffle and joined back, so no task holds all neighbours of a hot node.
+each shuffle. Joined back, the edges of a node with very many neighbours meet in
+one partition, which adaptive execution splits; a task holds none of them at once.
 """
 
 from __future__ import annotations

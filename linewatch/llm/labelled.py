@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Texts over this size are not learned from (they are scored like all others).
-LONGEST_BYTES = 200_000
+# Texts over this size are not learned from (they are scored like all others), which
+# bounds what a sample of some thousand texts holds in memory.
+LONGEST_BYTES = 20_000
 
 
 def sample(docs: DataFrame, labels: DataFrame, label: str, most: int, key: str = "doc_id",

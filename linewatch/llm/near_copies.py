@@ -8,18 +8,21 @@ documents that agree in a band are candidates.
 
 Candidates form clusters, and within each the Jaccard similarity of the full
 sets decides which documents are linked. Documents with equal sets count
-once, and a large cluster is compared in pairs of blocks, so no task holds
-more than two blocks and no list of pairs is ever written.
+once, and no list of pairs is ever written. A large cluster is compared in
+blocks of bounded size: first within each block, then one document for each
+group found, which joins nearly all of a cluster of copies. Only documents
+outside its largest group are then compared with all others, in pairs of
+blocks, so a text is seldom sent more than a few times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewatch.llm.components import components, cut_lineage
@@ -31,9 +34,8 @@ SIMILAR_PERCENT = 80
 # At similarity 0.8 a pair agrees in none of the bands with probability 5e-6.
 BANDS, ROWS = 40, 6
 CIRCLE_BITS = 21
-BLOCK_DOCS = 2048
-# Small clusters are compared in groups of about this many documents.
-GROUP_DOCS = 1024
+# Shingles that a block of a large cluster, or a group of small clusters, has on average.
+BLOCK_SHINGLES = 1 << 20
 
 
 @lru_cache(2)
@@ -143,6 +145,63 @@ def _links(size: int, percent: int):
     return links
 
 
+def _task(*parts: Column | int) -> Column:
+    return F.struct(*[(F.lit(p) if isinstance(p, int) else p).cast("long").alias(name)
+                      for name, p in zip("xij", parts)]).alias("task")
+
+
+def _in_blocks(docs: DataFrame) -> DataFrame:
+    """``docs`` (id, cluster, n) with the number of blocks of their cluster and the own one."""
+    blocks = docs.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    return docs.join(blocks, "cluster").withColumn(
+        "block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+
+
+def _within_blocks(docs: DataFrame, found: DataFrame | None) -> DataFrame:
+    """Every document once: with its block, or small clusters with others."""
+    bins = max(1, (docs.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES)
+    small = F.col("blocks") == 1
+    placed = _in_blocks(docs).withColumn("task", F.when(small, _task(
+        F.pmod(F.xxhash64("cluster"), F.lit(bins)), -1, -1)).otherwise(_task(F.col("cluster"), F.col("block"), -1)))
+    return placed.withColumn("block", F.lit(0))
+
+
+def _unjoined(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents of large clusters that fall into several groups, with their ``group``."""
+    large = _in_blocks(docs).where("blocks > 1").drop("blocks", "block")
+    grouped = large.join(found.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    several = grouped.groupBy("cluster").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
+    return grouped.join(several.select("cluster"), "cluster")
+
+
+def _pairs_of_blocks(docs: DataFrame, partners: Column) -> DataFrame:
+    """``docs`` (with ``block``) once for each block in the array ``partners`` they are compared with."""
+    return docs.withColumn("other", F.explode(partners)).withColumn("task", _task(
+        F.col("cluster"), F.least("block", "other"), F.greatest("block", "other")))
+
+
+def _one_a_group(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """One document for each group found within the blocks of a cluster."""
+    firsts = _in_blocks(_unjoined(docs, found).where("id = group"))
+    return _pairs_of_blocks(firsts, F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
+
+
+def _strays(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents outside the largest group of their cluster, with all others of it."""
+    left = _unjoined(docs, found)
+    sizes = left.groupBy("cluster", "group").agg(F.sum("n").alias("size"))
+    largest = sizes.groupBy("cluster").agg(F.max_by("group", F.struct("size", "group")).alias("main"))
+    left = left.join(largest, "cluster").withColumn("stray", F.col("group") != F.col("main"))
+    # Blocks of strays come first, from 0 on; blocks of the largest group follow.
+    count = lambda own: F.ceil(F.sum(F.when(own, F.col("n")).otherwise(0)) / BLOCK_SHINGLES).cast("int")
+    left = left.join(left.groupBy("cluster").agg(
+        count(F.col("stray")).alias("strays"), count(~F.col("stray")).alias("others")), "cluster")
+    within = lambda blocks: F.pmod(F.xxhash64("id"), blocks).cast("int")
+    left = left.withColumn("block", F.when(F.col("stray"), within("strays")).otherwise(F.col("strays") + within("others")))
+    partners = F.col("strays") + F.when(F.col("stray"), F.col("others")).otherwise(0)
+    return _pairs_of_blocks(left, F.sequence(F.lit(0), partners - 1))
+
+
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 shingle_words: int = SHINGLE_WORDS,
                 similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -170,24 +229,21 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     clusters = components(banded.join(shared, "band").select(F.col("id").alias("a"), "b"))
     clusters = clusters.union(clusters.select("label", "label").distinct()).toDF("id", "cluster")
 
-    blocks = F.ceil(F.col("k") / BLOCK_DOCS).cast("int")
-    bins = F.lit(max(1, clusters.count() // GROUP_DOCS)).cast("long")
-    placed = (clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("k")), "cluster")
-              .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-              .withColumn("task", F.when(blocks == 1, F.struct(
-                  F.pmod(F.xxhash64("cluster"), bins).alias("x"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
-                  .otherwise(F.struct(F.col("cluster").alias("x"), F.least("block", "other").alias("i"),
-                                      F.greatest("block", "other").alias("j")))))
-    compared = placed.join(rows, "id")
-    links = (compared.select("task", "cluster", "block", "id", "text").groupBy("task")
-             .applyInArrow(_links(shingle_words, similar_percent), "a long, b long"))
-    labels = components(links)
-
-    named = own.drop("bands").join(labels, "id", "left").select(
+    sized = cut_lineage(clusters.join(own.select("id", "n"), "id"))
+    compare = lambda placed: placed.join(rows, "id").select("task", "cluster", "block", "id", "text") \
+        .groupBy("task").applyInArrow(_links(shingle_words, similar_percent), "a long, b long")
+    links, found = [], None
+    for place in (_within_blocks, _one_a_group, _strays):
+        placed = place(sized, found)
+        if found is None or not placed.isEmpty():
+            links.append(cut_lineage(compare(placed)))
+            found = components(reduce(DataFrame.union, links))
+    named = own.drop("bands").join(found, "id", "left").select(
         *[F.col(c).alias(f"_{c}") for c in key], F.coalesce("label", "id").alias("component"))
     same = [F.col(c) == F.col(f"_{c}") for c in key]
-    return (sketched.drop("bands").join(named, same, "left")
+    # Documents without words are alike in their key, but belong to no group.
+    filled = sketched.drop("bands").where("n > 0").join(named, same, "left")
+    return (filled.unionByName(sketched.drop("bands").where("n = 0"), allowMissingColumns=True)
             .select("id", F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(),
                     F.coalesce("component", "id")).alias("component"))
             .withColumn("kept", F.coalesce(F.col("id") == F.col("component"), F.lit(True))))

@@ -26,10 +26,10 @@ from linewatch.session import ship_package
 TRAINING_DOCS = 6_000
 # A word or beginning is evidence from this many toxic documents on, at this log
 # ratio to its share of clean ones, which counts as seen ``PRIOR_DOCS`` times more.
-MIN_DOCS, MIN_EVIDENCE, PRIOR_DOCS = 5, 2.5, 3
-BEGINNINGS = (4, 5, 6)
-SEGMENT = 64
-SEGMENTS = 6_000
+MIN_DOCS, MIN_EVIDENCE, PRIOR_DOCS = 4, 2.5, 1
+# In bytes. Long ones tell variants of a long stem, which share no whole word.
+BEGINNINGS = tuple(range(4, 11))
+SEGMENT = 32
 # Marginals below this say nothing; without it long texts would add them up.
 LEAST = 0.02
 FIELDS = "score double, spans array<struct<first:int,last:int,chance:double>>"
@@ -113,7 +113,7 @@ class Tagger:
             for a, b, mark in zip(words.bounds, words.bounds[1:], marks):
                 for start in range(a, b, SEGMENT):
                     end = min(start + SEGMENT, b)
-                    if len(lengths) < SEGMENTS and (start == a or tags[start:end].any()):
+                    if start == a or tags[start:end].any():
                         features.append(x[start:end])
                         states.append(tags[start:end])
                         lengths.append(end - start)

@@ -53,9 +53,9 @@ def groups(all_texts, size, percent):
     return [(len(s), g) for s, g in zip(sets, label)]
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_copies_equal_all_pairs(spark, monkeypatch, size):
-    monkeypatch.setattr(near_copies, "BLOCK_DOCS", 4)  # clusters span several blocks
+@pytest.mark.parametrize("size, block", [(2, 150), (5, 150), (2, 1 << 20)])
+def test_near_copies_equal_all_pairs(spark, monkeypatch, size, block):
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block)  # clusters span several blocks, or one
     data = rows()
     got = near_copies.near_copies(spark.createDataFrame(data, SCHEMA), shingle_words=size).collect()
     want = groups([t for _, t, *_ in data], size, 80)
