@@ -8,6 +8,8 @@ Examples (paths may be local, HDFS or object-store URIs)::
     python -m linewatch compact --root /wh --out /wh/telemetry_compacted
     python -m linewatch backfill-alerts --root /wh --out /marts/alert_history
     python -m linewatch ingest --root /wh --messages /marts/messages
+    python -m linewatch ingest-and-summarise --root /wh --messages /marts/messages \\
+        --summary /marts/summary --log /marts/run_log
 
 The live jobs run until stopped, or with ``--once`` until all stored files are handled. They go
 on from their checkpoint when started again::
@@ -17,6 +19,9 @@ on from their checkpoint when started again::
     python -m linewatch maintain --root /wh --summary /marts/summary --log /marts/run_log \\
         --checkpoint /chk/maintain
     python -m linewatch live-ingest --root /wh --messages /marts/messages --checkpoint /chk/ingest
+    python -m linewatch inbox-alerts --root /wh --messages /marts/messages --out /marts/message_alerts \\
+        --checkpoint /chk/inbox_alerts
+    python -m linewatch silence-alerts --root /wh --out /marts/silences --checkpoint /chk/silences
 
 A failed summary run is audited in the run log and exits with status 1.
 """
@@ -52,11 +57,16 @@ def _parser() -> argparse.ArgumentParser:
     i = sub.add_parser("ingest", help="take new inbox messages once and append them to telemetry")
     i.add_argument("--root", required=True)
     i.add_argument("--messages", required=True, help="record of the messages taken and rejected")
+    w = sub.add_parser("ingest-and-summarise", help="new messages into telemetry, their hours into the summary")
+    for option in ("--root", "--messages", "--summary", "--log"):
+        w.add_argument(option, required=True)
     for name, paths, text in [
             ("monitor", ["--out"], "raise alerts as telemetry arrives"),
             ("live-status", ["--out"], "keep each machine's latest state"),
             ("maintain", ["--summary", "--log"], "keep the hourly summary current"),
-            ("live-ingest", ["--messages"], "append inbox messages as they arrive")]:
+            ("live-ingest", ["--messages"], "append inbox messages as they arrive"),
+            ("inbox-alerts", ["--messages", "--out"], "append inbox messages and raise alerts on them"),
+            ("silence-alerts", ["--out"], "raise an alert when a machine stops sending")]:
         live = sub.add_parser(name, help=text)
         for option in ["--root", *paths, "--checkpoint"]:
             live.add_argument(option, required=True)
@@ -96,6 +106,15 @@ def main(argv: list[str] | None = None) -> int:
                                     tables.table_path(args.root, "machine_telemetry"), args.messages)
         print(f"{taken.count()} rows appended")
         return 0
+    if args.job == "ingest-and-summarise":
+        from linewatch.plans import ingest
+        from linewatch.sources import tables
+        hours = ingest.ingest_and_summarise(
+            spark, tables.inbox(spark, args.root), tables.reasons(spark, args.root),
+            tables.standards(spark, args.root), tables.table_path(args.root, "machine_telemetry"),
+            args.messages, args.summary, args.log)
+        print(f"{hours.count()} machine-hours brought up to date")
+        return 0
     _start_live(spark, args).awaitTermination()
     return 0
 
@@ -103,7 +122,7 @@ def main(argv: list[str] | None = None) -> int:
 def _start_live(spark, args):
     """The streaming query of a live job; its errors end the program."""
     from linewatch.sources import tables
-    from linewatch.streaming import feeds, ingest, io, maintenance, monitor
+    from linewatch.streaming import feeds, ingest, io, maintenance, monitor, trouble
     telemetry, reasons = io.table_glob(args.root, "machine_telemetry"), tables.reasons(spark, args.root)
     if args.job == "monitor":
         return monitor.start_monitor(spark, telemetry, reasons, args.out, args.checkpoint,
@@ -115,6 +134,13 @@ def _start_live(spark, args):
         return maintenance.start_maintenance(
             spark, telemetry, reasons, tables.standards(spark, args.root), args.summary, args.log,
             args.checkpoint, available_now=args.once)
+    if args.job == "silence-alerts":
+        return trouble.start_silence_alerts(spark, telemetry, args.out, args.checkpoint, available_now=args.once)
+    if args.job == "inbox-alerts":
+        return trouble.start_inbox_alerts(
+            spark, io.table_glob(args.root, "telemetry_inbox"), reasons,
+            tables.table_path(args.root, "machine_telemetry"), args.messages, args.out, args.checkpoint,
+            available_now=args.once)
     return ingest.start_ingest(
         spark, io.table_glob(args.root, "telemetry_inbox"), reasons,
         tables.table_path(args.root, "machine_telemetry"), args.messages, args.checkpoint,
