@@ -1,14 +1,15 @@
 """Stream sources and exactly-once sinks for the streaming jobs.
 
 Sinks are written from ``foreachBatch``: every micro-batch overwrites only
-its own ``batch=<id>`` partitions, so a micro-batch replayed after a crash
+its own ``batch=<id>`` folder, so a micro-batch replayed after a crash
 replaces its earlier partial output instead of adding to it. Readers see
-the union of committed batches.
+the union of finished micro-batches.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from linewatch import schemas as S
 from linewatch.sources import storage
 
 BATCH = "batch"
-KEY_RANGE = "key_range"
+GROUP = "group"  # folder of GROUP_SIZE micro-batches, so that no folder gets ever more entries to list
+GROUP_SIZE = 1_000
+MERGE_EVERY = 50
 KEY_RANGE_WIDTH = 1_000_000
 KEPT_SNAPSHOTS = 3
 
@@ -48,71 +51,136 @@ def inbox_stream(spark: SparkSession, path: str,
 class BatchTable:
     """An append-only Parquet table written one micro-batch at a time.
 
-    Rows are partitioned by ``batch`` and, for a numeric key, by key range
-    (``key_range`` = key div ``range_width``). A micro-batch overwrites only
-    its own partitions, so a replay replaces its earlier output; a lookup of
-    keys written by earlier micro-batches reads only the key ranges it
-    touches.
+    A micro-batch has a folder of its own, so one that is repeated after a stop
+    replaces its earlier output. ``merge`` copies finished micro-batches into
+    few large files and leaves their folders as they are: a reader takes either
+    the merged rows or the folders they came from, whatever stops halfway. The
+    stream merges every ``merge_every`` micro-batches by itself, so readers and
+    later micro-batches open a number of folders that grows with the logarithm
+    of all micro-batches only.
+
+    ``superseded`` names the folders that new readers pass over, for a clean-up
+    once older readers have ended.
     """
 
     def __init__(self, path: str, schema: T.StructType, key: str | None = None,
-                 range_width: int = KEY_RANGE_WIDTH):
+                 range_width: int = KEY_RANGE_WIDTH, merge_every: int = MERGE_EVERY):
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
         self.range_width = int(range_width)
-
-    def _parts(self) -> list[str]:
-        return ([KEY_RANGE] if self.key else []) + [BATCH]
-
-    def _full_schema(self) -> T.StructType:
-        extra = [T.StructField(p, T.LongType()) for p in self._parts()]
-        return T.StructType(self.schema.fields + extra)
-
-    def _key_range(self):
-        return F.floor(F.col(self.key) / F.lit(self.range_width)).cast("long")
+        self.merge_every = int(merge_every)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batches/{GROUP}={batch_id // GROUP_SIZE}/{BATCH}={batch_id}"
+
+    def _merged(self, spark: SparkSession) -> list[tuple[int, int, str]]:
+        """(first, last, folder) of the merged micro-batches to read, in order and without gaps."""
+        found = []
+        for name in storage.list_dirs(spark, f"{self.path}/merged"):
+            first, last, _ = name.split("-")
+            found.append((int(first), int(last), f"{self.path}/merged/{name}"))
+        found.sort(key=lambda m: (-m[1], m[2]))
+        chosen, start = [], 0
+        while True:
+            best = next((m for m in found if m[0] == start and storage.committed(spark, m[2])), None)
+            if best is None:
+                return chosen
+            chosen.append(best)
+            start = best[1] + 1
+
+    def _unmerged(self, spark: SparkSession, start: int) -> list[int]:
+        """Finished micro-batches from ``start`` on."""
+        ids: list[int] = []
+        for group in storage.list_dirs(spark, f"{self.path}/batches"):
+            if int(group.split("=")[1]) >= start // GROUP_SIZE:
+                names = storage.list_dirs(spark, f"{self.path}/batches/{group}")
+                ids += [int(name.split("=")[1]) for name in names]
+        ids = sorted(i for i in ids if i >= start)
+        # A micro-batch starts after the one before it has ended, so only the newest can be unfinished.
+        return ids if not ids or storage.committed(spark, self._folder(ids[-1])) else ids[:-1]
+
+    def _live(self, spark: SparkSession) -> tuple[list[tuple[int, int, str]], list[int]]:
+        merged = self._merged(spark)
+        return merged, self._unmerged(spark, merged[-1][1] + 1 if merged else 0)
+
+    def _load(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*folders)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        out = df.select(*self.schema.fieldNames())
-        if self.key:
-            out = out.withColumn(KEY_RANGE, self._key_range())
-        out = out.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self._parts()).parquet(self.path))
-
-    def read_all(self, spark: SparkSession) -> DataFrame:
-        if not storage.exists(spark, self.path):
-            return spark.createDataFrame([], self._full_schema())
-        return spark.read.schema(self._full_schema()).parquet(self.path)
+        spark, batch_id = df.sparkSession, int(batch_id)
+        merged = self._merged(spark)
+        if merged and batch_id <= merged[-1][1]:
+            raise ValueError(f"{self.path} holds micro-batch {batch_id} already: it belongs to another checkpoint")
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._folder(batch_id))
+        if batch_id % self.merge_every == self.merge_every - 1:
+            self.merge(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.read_all(spark).drop(*self._parts())
+        merged, rest = self._live(spark)
+        return self._load(spark, [m[2] for m in merged] + [self._folder(i) for i in rest])
 
-    def has_earlier(self, spark: SparkSession, batch_id: int) -> bool:
-        pattern = f"{self.path}/{KEY_RANGE}=*/{BATCH}=*" if self.key else f"{self.path}/{BATCH}=*"
-        return any(int(name.split("=", 1)[1]) < int(batch_id)
-                   for name in storage.glob_names(spark, pattern))
+    def merge(self, spark: SparkSession) -> None:
+        """Copy finished micro-batches, and merged ones that are no more than these, into one folder.
 
-    def earlier(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """Rows of batches before ``batch_id`` (a replay ignores its own output)."""
-        return self.read_all(spark).where(F.col(BATCH) < int(batch_id))
+        The newest micro-batch stays out, as the stream may have to repeat it.
+        """
+        merged, rest = self._live(spark)
+        rest = rest[:-1]
+        if not rest:
+            return
+        first, last, folders = (merged[-1][1] + 1 if merged else 0), rest[-1], [self._folder(i) for i in rest]
+        while merged and merged[-1][1] - merged[-1][0] <= last - first:
+            first, _, folder = merged.pop()
+            folders.append(folder)
+        if len(folders) == 1:
+            return
+        rows = self._load(spark, folders)
+        # Files in order of the key let later look-ups skip most of them.
+        rows = rows.repartitionByRange(self.key).sortWithinPartitions(self.key) if self.key else rows.hint("rebalance")
+        rows.write.parquet(f"{self.path}/merged/{first}-{last}-{uuid.uuid4().hex[:12]}")
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """Folders whose rows are read from a merged folder instead."""
+        merged = self._merged(spark)
+        used, end = {m[2] for m in merged}, merged[-1][1] if merged else -1
+        names = storage.list_dirs(spark, f"{self.path}/merged")
+        old = [f"{self.path}/merged/{n}" for n in names if int(n.split("-")[1]) <= end]
+        return sorted(set(old) - used) + [self._folder(i) for i in self._unmerged(spark, 0) if i <= end]
 
     def unseen(self, df: DataFrame, key: str, batch_id: int) -> DataFrame:
-        """Rows of ``df`` whose ``key`` no earlier batch wrote.
+        """Rows of ``df`` whose ``key`` no earlier micro-batch wrote.
 
-        The lookup reads only the key ranges present in the micro-batch
-        (partition pruning).
+        A micro-batch that is repeated ignores its own output. For the table's
+        key only the ranges present in ``df`` are looked up, as a filter that
+        reaches the scan.
         """
         spark = df.sparkSession
-        if not self.has_earlier(spark, batch_id):
+        merged, rest = self._live(spark)
+        folders = [m[2] for m in merged] + [self._folder(i) for i in rest if i < int(batch_id)]
+        if not folders:
             return df
-        keys = df.select(key).distinct()
-        seen = self.earlier(spark, batch_id)
+        seen = self._load(spark, folders).select(key)
         if self.key == key:
-            ranges = [r[0] for r in keys.select(
-                F.floor(F.col(key) / F.lit(self.range_width)).cast("long")).distinct().collect()]
-            seen = seen.where(F.col(KEY_RANGE).isin(ranges))
-        return df.join(seen.select(key).distinct(), key, "left_anti")
+            number = F.floor(F.col(key) / F.lit(self.range_width)).cast("long")
+            near = F.lit(False)
+            for low, high in _spans(r[0] for r in df.select(number).distinct().collect() if r[0] is not None):
+                near = near | F.col(key).between(low * self.range_width, (high + 1) * self.range_width - 1)
+            seen = seen.where(near)
+        return df.join(seen.distinct(), key, "left_anti")
+
+
+def _spans(numbers) -> list[list[int]]:
+    """[first, last] of each stretch of consecutive whole numbers."""
+    spans: list[list[int]] = []
+    for n in sorted(numbers):
+        if spans and n == spans[-1][1] + 1:
+            spans[-1][1] = n
+        else:
+            spans.append([n, n])
+    return spans
 
 
 class Snapshots:

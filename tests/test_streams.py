@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from telemetry_rows import telemetry_df
@@ -160,3 +162,31 @@ def test_ingest_stream_drops_repeats_across_batches(spark, reasons, scratch):
         (100, "1.00"), (101, "1.00"), (102, "2.00"), (103, "4.00")]
     rejected = MessageLog(spark, f"{scratch}/messages", table).rejected().collect()
     assert [(r.inbox_id, r.field) for r in rejected] == [(4, "line_id")]
+
+
+def test_table_of_micro_batches_merges_itself(spark, scratch):
+    schema = feeds.BREAKDOWN_SCHEMA
+    table = io.BatchTable(f"{scratch}/t", schema, key="event_id", range_width=7, merge_every=4)
+    rows = lambda *ids: spark.createDataFrame([(i, "L", "M", None, 3, "Jam", None) for i in ids], schema)
+    ids = lambda df: sorted(r.event_id for r in df.collect())
+    early = None
+    for batch in range(19):
+        # each micro-batch brings a new event and copies of the last one and of the first
+        fresh = table.unseen(rows(*{batch, max(batch - 1, 0), 0}), "event_id", batch)
+        assert ids(fresh) == [batch]
+        table.write(fresh, batch)
+        early = early or table.read(spark)
+    assert ids(early) == [0]  # planned before any merge
+    merged, rest = table._live(spark)
+    assert len(merged) + len(rest) <= 8 and ids(table.read(spark)) == list(range(19))
+    table.write(table.unseen(rows(18, 3), "event_id", 18), 18)  # repeated after a stop
+    assert ids(table.read(spark)) == list(range(19))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.write(rows(1), 1)
+    # A merge that stopped halfway leaves rows without the mark of a finished write.
+    os.makedirs(f"{scratch}/t/merged/0-17-stopped")
+    table.merge(spark)
+    merged, rest = table._live(spark)
+    assert merged[-1][1] == 17 and rest == [18] and ids(table.read(spark)) == list(range(19))
+    assert len(table.superseded(spark)) >= 18
+    assert not {m[2] for m in merged} & set(table.superseded(spark))
