@@ -11,6 +11,12 @@ separate step: those of equal start are combined before the first shuffle.
 
 from __future__ import annotations
 
+import heapq
+from collections import Counter
+from itertools import pairwise
+from operator import neg
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,3 +85,47 @@ def times_together(covered: DataFrame, least: int, width: int = MICROS_PER_HOUR)
             .groupBy("line_id", "start", "machine_id").agg(F.max("to").alias("end"), F.max("peak").alias("peak"))
             .groupBy("line_id", "start").agg(F.max("end").alias("end"), F.count(F.lit(1)).alias("machines"),
                                              F.max("peak").alias("peak")))
+
+
+def whole_periods(covered: DataFrame, width: int = MICROS_PER_HOUR) -> DataFrame:
+    """``covered`` with ``length``: that of the whole period a span belongs to, across slices."""
+    # A period within a slice is one span. Only those at a border can go on: at most two a slice.
+    at_border = (F.col("first") == F.col(SLICE) * width) | (F.col("last") == (F.col(SLICE) + 1) * width)
+    key = [F.col(c) for c in S.KEY] + [F.when(~at_border, F.col(SLICE))]
+    chain = Window.partitionBy(*key).orderBy("first")
+    rows = _runs(covered, chain, "first", ~F.lag("last").over(chain).eqNullSafe(F.col("first")))
+    period = Window.partitionBy(*key, "start")
+    return rows.withColumn("length", F.max("last").over(period) - F.col("start")).drop("_opens", "start")
+
+
+def _time_in_lead(spans: pa.Table) -> pa.Table:
+    """Of the machines of one line and slice: time covered, and time with the longest period of all."""
+    rows = spans.to_pydict()
+    names = [m.encode("utf-8") for m in rows["machine_id"]]  # compared by bytes
+    waiting = sorted(zip(rows["first"], map(neg, rows["length"]), names, rows["last"]), reverse=True)
+    active, lead = Counter(), Counter()
+    for first, _, name, last in waiting:
+        active[name] += last - first
+    running: list[tuple] = []
+    for now, later in pairwise(sorted({*rows["first"], *rows["last"]})):
+        while waiting and waiting[-1][0] == now:
+            heapq.heappush(running, waiting.pop()[1:])
+        while running and running[0][2] <= now:
+            heapq.heappop(running)
+        if running:
+            lead[running[0][1]] += later - now
+    same = lambda name: rows[name][:1] * len(active)
+    return pa.table({"line_id": same("line_id"), SLICE: same(SLICE), "machine_id": [m.decode("utf-8") for m in active],
+                     "active": list(active.values()), "lead": [lead[m] for m in active]})
+
+
+def time_in_lead(periods: DataFrame) -> DataFrame:
+    """Per line, slice and machine: microseconds ``active`` and ``lead``.
+
+    A machine leads while its period is the longest of its line, the smallest
+    machine_id among equals. ``periods`` is as ``whole_periods`` returns it. A
+    group holds the spans of one line within one slice, never a longer history.
+    """
+    return periods.select("line_id", SLICE, "machine_id", "first", "last", "length").groupBy(
+        "line_id", SLICE).applyInArrow(
+        _time_in_lead, f"line_id string, {SLICE} long, machine_id string, active long, lead long")

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewatch import schemas as S
 from linewatch.functions.oee import Widths, ratio_pct
-from linewatch.functions.timecols import utc_date, utc_hour
+from linewatch.functions.timecols import MICROS_PER_HOUR, utc_date, utc_hour
 from linewatch.operators import events as E
 from linewatch.operators import intervals as I
 from linewatch.operators import oee as O
 from linewatch.plans.oee import OEE_INPUT
+from linewatch.session import ship_package
 from linewatch.sources import tables as T
 
 MIN_MACHINES = 2
 
 
+def _seconds(micros: Column) -> Column:
+    return (micros.cast("decimal(18,0)") * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
+
+
 def line_outages(spark: SparkSession, root: str, min_machines: int = MIN_MACHINES) -> DataFrame:
     """Periods in which at least ``min_machines`` machines of a line were broken down at once.
 
@@ -30,6 +35,20 @@ def line_outages(spark: SparkSession, root: str, min_machines: int = MIN_MACHINE
                         F.timestamp_micros("end").alias("end_time"), "machines", F.col("peak").alias("peak_machines"))
 
 
+def line_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
+    """How long each machine held back its line, per UTC day.
+
+    The machine that has worked or been down longest without a pause is the one
+    the others wait for; idle time is a pause. See ``intervals.time_in_lead``.
+    """
+    ship_package(spark)
+    busy = E.enrich(T.telemetry(spark, root), T.reasons(spark, root)).where(F.col("category") != S.IDLE)
+    slices = I.time_in_lead(I.whole_periods(I.covered_time(busy)))
+    day = utc_date(F.timestamp_micros(F.col(I.SLICE) * MICROS_PER_HOUR))
+    return slices.groupBy("line_id", day.alias("day"), "machine_id").agg(
+        _seconds(F.sum("active")).alias("active_seconds"), _seconds(F.sum("lead")).alias("bottleneck_seconds"))
+
+
 def defect_control_chart(spark: SparkSession, root: str) -> DataFrame:
     """Hourly defect rate of each machine against three-sigma limits around its own average.
 
@@ -71,11 +90,10 @@ def shift_time_coverage(spark: SparkSession, root: str) -> DataFrame:
     rows = (calendar.join(tel.select(*S.KEY).distinct(), "line_id")
             .join(recorded, ["line_id", "shift_start", "machine_id"], "left")
             .withColumn("_recorded", F.coalesce("_recorded", F.lit(0))))
-    seconds = lambda micros: (micros.cast("decimal(18,0)") * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
     return rows.select(
         "line_id", "shift_start", "machine_id", "shift_end", "shift_name",
-        seconds(scheduled).alias("scheduled_seconds"), seconds(F.col("_recorded")).alias("recorded_seconds"),
-        seconds(scheduled - F.col("_recorded")).alias("unrecorded_seconds"),
+        _seconds(scheduled).alias("scheduled_seconds"), _seconds(F.col("_recorded")).alias("recorded_seconds"),
+        _seconds(scheduled - F.col("_recorded")).alias("unrecorded_seconds"),
         ratio_pct("_recorded", scheduled).cast("decimal(5,2)").alias("recorded_pct"))
 
 
@@ -129,6 +147,29 @@ SELECT line_id, make_timestamp(min(x)) AS start_time, make_timestamp(max(y)) AS
 FROM p GROUP BY line_id, id
 """
 
+LINE_BOTTLENECKS_SQL = """
+WITH e AS (
+  SELECT DISTINCT line_id, machine_id, epoch_us("timestamp") AS a,
+    epoch_us("timestamp") + (cycle_time_sec * 1000000)::BIGINT AS b
+  FROM machine_telemetry JOIN downtime_reasons USING (status_code) WHERE category <> 'Idle' AND cycle_time_sec > 0),
+o AS (
+  SELECT *, coalesce(a > max(b) OVER (PARTITION BY line_id, machine_id ORDER BY a, b
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)::INT AS opens FROM e),
+g AS (SELECT *, sum(opens) OVER (PARTITION BY line_id, machine_id ORDER BY a, b ROWS UNBOUNDED PRECEDING) AS id FROM o),
+p AS (SELECT line_id, machine_id, min(a) AS a, max(b) AS b FROM g GROUP BY line_id, machine_id, id),
+t AS (
+  SELECT line_id, a AS x FROM p UNION SELECT line_id, b FROM p
+  UNION SELECT line_id, unnest(range(min(a) // 86400000000, max(b) // 86400000000 + 1)) * 86400000000
+  FROM p GROUP BY line_id),
+s AS (SELECT line_id, x, lead(x) OVER (PARTITION BY line_id ORDER BY x) AS y FROM t),
+r AS (
+  SELECT s.line_id, machine_id, x, y, row_number() OVER (PARTITION BY s.line_id, x ORDER BY b - a DESC, machine_id) AS place
+  FROM s JOIN p ON p.line_id = s.line_id AND a <= x AND b >= y)
+SELECT line_id, make_timestamp(x)::DATE AS day, machine_id, sum(y - x)::DECIMAL(24,6) * 0.000001 AS active_seconds,
+  sum(CASE WHEN place = 1 THEN y - x ELSE 0 END)::DECIMAL(24,6) * 0.000001 AS bottleneck_seconds
+FROM r GROUP BY ALL
+"""
+
 DEFECT_CONTROL_CHART_SQL = """
 WITH e AS (
   SELECT DISTINCT event_id, line_id, machine_id, "timestamp", good_units, defect_units FROM machine_telemetry

@@ -67,6 +67,22 @@ def start_breakdown_alerts(spark: SparkSession, source: str, reasons: DataFrame,
     return _start(stream, write, checkpoint, available_now, processing_time)
 
 
+def distinct_events_table(path: str) -> io.BatchTable:
+    return io.BatchTable(path, S.TELEMETRY, key="event_id")
+
+
+def start_distinct_events(spark: SparkSession, source: str, events_path: str, checkpoint: str,
+                          available_now: bool = False, processing_time: str = "1 minute",
+                          max_files_per_trigger: int | None = None):
+    """Keep a telemetry table with one row per event_id, reading every file once."""
+    table = distinct_events_table(events_path)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        table.write(table.unseen(df.dropDuplicates(["event_id"]), "event_id", batch_id), batch_id)
+    return _start(io.telemetry_stream(spark, source, max_files_per_trigger), write, checkpoint,
+                  available_now, processing_time)
+
+
 def start_quality_gate(spark: SparkSession, source: str, reasons: DataFrame, passed_path: str,
                        quarantine_path: str, checkpoint: str, available_now: bool = False,
                        processing_time: str = "2 seconds",
