@@ -1,13 +1,11 @@
 """Continuous inbox ingest into telemetry.
 
-Repeat deliveries are removed with keyed stream state: messages are grouped
-by device_msg_id and ``applyInPandasWithState`` remembers, per id, the
-inbox_id that was taken. A micro-batch emits an id's delivery with the
-smallest inbox_id only if the id has no state yet; later deliveries, in the
-same or any later micro-batch, are dropped. The state lives in the state
-store (point lookups per id, checkpointed with the query), so the cost per
-micro-batch follows the micro-batch, not the history; on large inboxes use
-the RocksDB state store provider.
+Repeat deliveries are removed in two steps. Within a micro-batch the delivery
+with the smallest inbox_id is kept, worked out for many message ids at a time.
+Across micro-batches ``dropDuplicates`` remembers every device_msg_id in the
+state store (checkpointed with the query), so the cost per micro-batch follows
+the micro-batch, not the history; on large inboxes use the RocksDB state store
+provider.
 
 First deliveries are then validated with the batch rules, numbered after the
 largest event_id so far, and appended to the telemetry table that the reports
@@ -18,12 +16,11 @@ land in inbox_id order, its landing sequence.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linewatch import schemas as S
 from linewatch.operators import events as E
@@ -31,25 +28,21 @@ from linewatch.plans.message_log import MessageLog
 from linewatch.session import ship_package
 from linewatch.streaming import io
 
-INBOX_DDL = ("inbox_id long, received_at timestamp, gateway_id string, device_msg_id string, "
-             "payload string")
-TAKEN_STATE = "taken_inbox_id long"
+BUCKETS = 2_000  # groups of message ids, each a small share of even a long backlog
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    if state.exists:
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first = pdf.loc[[pdf["inbox_id"].idxmin()]]
-    state.update((int(first["inbox_id"].iloc[0]),))
-    yield first
+def _earliest(messages: pa.Table) -> pa.Table:
+    """Of each device_msg_id the row with the smallest inbox_id."""
+    rows = messages.sort_by("inbox_id")
+    numbers = pa.table({"id": rows["device_msg_id"], "row": pa.array(range(rows.num_rows), pa.int64())})
+    return rows.take(numbers.group_by("id").aggregate([("row", "min")])["row_min"])
 
 
 def first_deliveries(inbox: DataFrame) -> DataFrame:
     """Each device_msg_id's first delivery, once, across all micro-batches."""
     ship_package(inbox.sparkSession)
-    return inbox.groupBy("device_msg_id").applyInPandasWithState(
-        _first_delivery, INBOX_DDL, TAKEN_STATE, "append", GroupStateTimeout.NoTimeout)
+    bucket = F.pmod(F.xxhash64("device_msg_id"), F.lit(BUCKETS))
+    return inbox.groupBy(bucket).applyInArrow(_earliest, S.INBOX).dropDuplicates(["device_msg_id"])
 
 
 def start_ingest(spark: SparkSession, inbox_source: str, reasons: DataFrame,

@@ -164,6 +164,17 @@ def test_ingest_stream_drops_repeats_across_batches(spark, reasons, scratch):
     assert [(r.inbox_id, r.field) for r in rejected] == [(4, "line_id")]
 
 
+def test_first_deliveries_of_many_messages_in_one_step():
+    import pyarrow as pa
+    from linewatch.streaming import ingest
+    # Made-up messages: 5,000 ids delivered three times, the latest delivery first.
+    ids = list(range(15_000, 0, -1))
+    rows = pa.table({"inbox_id": ids, "device_msg_id": [f"m{i % 5_000}" for i in ids]})
+    first = ingest._earliest(rows).to_pydict()
+    assert sorted(first["inbox_id"]) == list(range(1, 5_001))
+    assert all(f"m{i % 5_000}" == m for i, m in zip(first["inbox_id"], first["device_msg_id"]))
+
+
 def test_table_of_micro_batches_merges_itself(spark, scratch):
     schema = feeds.BREAKDOWN_SCHEMA
     table = io.BatchTable(f"{scratch}/t", schema, key="event_id", range_width=7, merge_every=4)
