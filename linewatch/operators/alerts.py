@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from linewatch import schemas as S
 from linewatch.functions import alerts as A
 from linewatch.functions.timecols import utc_hour
+from linewatch.operators import events as E
 from linewatch.operators import scans
 from linewatch.session import materialize
 
@@ -23,14 +24,15 @@ ALERT_SCHEMA = T.StructType(
 
 
 def with_streaks(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH,
-                 columns: list[str] | None = None) -> DataFrame:
+                 columns: list[str] | None = None, start: DataFrame | None = None) -> DataFrame:
     """Add ``_rule`` and ``streak`` (the counter after each event) to joined events.
 
     ``columns`` names the event columns to keep (default all): the scan writes them.
+    ``start`` has each machine's streak before these events (see ``continue_streaks``).
     """
     ruled = joined.select(*(columns or joined.columns), A.rule().alias("_rule"))
     return scans.reset_counter(ruled, A.increments(), A.resets(), "streak",
-                               range_width=range_width, reset_id_out="_last_reset")
+                               range_width=range_width, start=start, reset_id_out="_last_reset")
 
 
 def continue_streaks(joined: DataFrame, start: DataFrame) -> DataFrame:
@@ -55,10 +57,20 @@ def classify(streaked: DataFrame, threshold: int = A.DEFAULT_SPIKE_THRESHOLD) ->
     return typed.withColumn("severity", A.severity()).withColumn("message", A.message())
 
 
+def status_names(joined: DataFrame) -> DataFrame:
+    """The statuses of joined events with their names, for a look-up after a scan without them."""
+    return materialize(joined.select("status_code", "status_name", "category").distinct())
+
+
 def event_alerts(joined: DataFrame, threshold: int = A.DEFAULT_SPIKE_THRESHOLD,
-                 range_width: int = scans.DEFAULT_RANGE_WIDTH) -> DataFrame:
-    """Every joined event classified, with its machine's streak and a message."""
-    return classify(with_streaks(joined, range_width), threshold).select(*ALERT_COLUMNS)
+                 range_width: int = scans.DEFAULT_RANGE_WIDTH, start: DataFrame | None = None) -> DataFrame:
+    """Every joined event classified, with its machine's streak and a message.
+
+    The scan holds many events in memory, so it works on them without the names
+    of their status. ``start``: see ``with_streaks``.
+    """
+    streaked = with_streaks(joined, range_width, S.TELEMETRY_COLUMNS, start)
+    return classify(E.enrich(streaked, status_names(joined)), threshold).select(*ALERT_COLUMNS)
 
 
 def alert_counts(alerts: DataFrame) -> DataFrame:
@@ -115,7 +127,7 @@ def spike_episodes(streaked: DataFrame,
 
 def downtime_runs(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH) -> DataFrame:
     """Collapse consecutive joined events of one non-running status per machine."""
-    return collapse_runs(tag_runs(joined, range_width))
+    return collapse_runs(tag_runs(joined, range_width), status_names(joined))
 
 
 def tag_runs(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH) -> DataFrame:
@@ -128,8 +140,7 @@ def tag_runs(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH) ->
     summary (first and last status, latest start) is carried across ranges
     to decide the first event and to name runs that began in earlier ranges.
     """
-    ev = joined.select(*S.KEY, "event_id", "timestamp", "cycle_time_sec", "status_code",
-                       "status_name", "category")
+    ev = joined.select(*S.KEY, "event_id", "timestamp", "cycle_time_sec", "status_code")
     ranged = scans.with_range(ev, range_width)
     w = Window.partitionBy(*S.KEY, scans.RANGE).orderBy("event_id")
     prev = F.lag("status_code").over(w)
@@ -159,17 +170,17 @@ def tag_runs(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH) ->
     return tagged.withColumn("_run", run).select(*ev.columns, "_run")
 
 
-def collapse_runs(tagged: DataFrame) -> DataFrame:
-    """One row per run of a non-running status, from ``tag_runs`` output."""
+def collapse_runs(tagged: DataFrame, statuses: DataFrame) -> DataFrame:
+    """One row per run of a non-running status, from ``tag_runs`` output and the names of statuses."""
     stops = tagged.where(F.col("status_code") != S.RUNNING_CODE)
-    return stops.groupBy(*S.KEY, "_run").agg(
+    runs = stops.groupBy(*S.KEY, "_run").agg(
         F.first("status_code").alias("status_code"),
-        F.first("status_name").alias("status_name"),
-        F.first("category").alias("category"),
         F.min("event_id").alias("first_event_id"),
         F.max("event_id").alias("last_event_id"),
         F.count(F.lit(1)).alias("events"),
         F.sum("cycle_time_sec").cast("decimal(18,2)").alias("lost_seconds"),
         F.min("timestamp").alias("start_time"),
-        F.max("timestamp").alias("end_time"),
-    ).drop("_run")
+        F.max("timestamp").alias("end_time"))
+    return E.enrich(runs, statuses).select(
+        *S.KEY, "status_code", "status_name", "category", "first_event_id", "last_event_id", "events",
+        "lost_seconds", "start_time", "end_time")

@@ -100,16 +100,16 @@ def reset_counter(df: DataFrame, increment: Column, reset: Column, out: str,
     no reset yet it is the range's carry plus n. Ranges compose the same
     way, so the carry is that formula applied over range summaries.
     """
-    flagged = df.withColumn("_inc", F.when(increment, 1).otherwise(0).cast("long")) \
-                .withColumn("_rst", F.coalesce(reset, F.lit(False)))
-    ranged = with_range(flagged, range_width)
+    ranged = with_range(df, range_width) \
+        .withColumn("_inc", F.when(increment, 1).otherwise(0).cast("long")) \
+        .withColumn("_rst", F.coalesce(reset, F.lit(False)))
     w = _in_range(0)
     local = (ranged
              .withColumn("_n", F.sum("_inc").over(w))
              .withColumn("_n_at_reset", F.max(F.when(F.col("_rst"), F.col("_n"))).over(w))
              .withColumn("_rid", F.max(F.when(F.col("_rst"), F.col("event_id"))).over(w)))
     # the windowed rows feed the per-range summary and the final join
-    local = materialize(local)
+    local = materialize(local.drop("_inc", "_rst"))
 
     # One row per (machine, range): increments after its last reset, and
     # whether it resets at all.
@@ -144,7 +144,7 @@ def reset_counter(df: DataFrame, increment: Column, reset: Column, out: str,
     result = joined.withColumn(out, value.cast("long"))
     if reset_id_out:
         result = result.withColumn(reset_id_out, F.coalesce("_rid", "_carry_rid"))
-    return result.drop("_inc", "_rst", "_n", "_n_at_reset", "_rid", "_carry", "_carry_rid",
+    return result.drop("_n", "_n_at_reset", "_rid", "_carry", "_carry_rid",
                        RANGE)
 
 

@@ -110,9 +110,9 @@ def downtime_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def stop_frequency(spark: SparkSession, root: str,
                    range_width: int = scans.DEFAULT_RANGE_WIDTH) -> DataFrame:
     """Per machine: operating time, unplanned stops, MTBF and MTTR."""
-    joined = E.enrich(T.telemetry(spark, root), T.reasons(spark, root))
-    tagged = AL.tag_runs(joined, range_width)
-    return R.stop_frequency(tagged, AL.collapse_runs(tagged))
+    reasons = T.reasons(spark, root)
+    tagged = AL.tag_runs(E.enrich(T.telemetry(spark, root), reasons), range_width)
+    return R.stop_frequency(tagged, AL.collapse_runs(tagged, reasons))
 
 
 def standards_drift(spark: SparkSession, root: str) -> DataFrame:

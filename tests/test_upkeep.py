@@ -48,6 +48,18 @@ def test_backfill_takes_up_ids_that_arrived_in_the_newest_range(spark, reasons,
     assert len(got) == len(EXPECTED_ALERTS)
 
 
+def test_scans_leave_status_names_out(spark, reasons, monkeypatch):
+    from linewatch.operators import scans
+    written = []
+    for module in (AL, scans):
+        monkeypatch.setattr(module, "materialize", lambda df: written.append(df.columns) or df)
+    rows = [(i, "L", "M", "2024-01-01 08:00:00", "1.00", 1, 0, 3) for i in range(4)]
+    joined = E.enrich(telemetry_df(spark, rows), reasons)
+    assert {r.status_name for r in AL.event_alerts(joined).collect()} == {"Mechanical Jam"}
+    assert [(r.events, r.category) for r in AL.downtime_runs(joined).collect()] == [(4, "Unplanned Downtime")]
+    assert not any({"event_id", "status_name"} <= set(columns) for columns in written)
+
+
 def test_seeding_keeps_stored_rows_and_is_idempotent(spark, reasons, scratch):
     # made-up proposals: a stored code renamed (must not win) and a new code twice
     proposed = spark.createDataFrame(
