@@ -48,6 +48,20 @@ def test_backfill_takes_up_ids_that_arrived_in_the_newest_range(spark, reasons,
     assert len(got) == len(EXPECTED_ALERTS)
 
 
+def test_backfill_of_many_ranges_takes_no_more_jobs(spark, reasons, scratch):
+    rows = [(i, "L", f"M{i % 2}", "2024-01-01 08:00:00", "1.00", 1, i % 3, 1) for i in range(24)]
+    joined = E.enrich(telemetry_df(spark, rows), reasons)
+    jobs = {}
+    for chunk in (12, 2):
+        group = f"{scratch}/{chunk}"
+        spark.sparkContext.setJobGroup(group, "backfill")
+        backfill.backfill_alerts(spark, joined, group, chunk=chunk)
+        jobs[chunk] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        assert backfill.finished_ranges(spark, group) == list(range(24 // chunk))
+        assert {r.last_event_id for r in backfill.read_state(spark, group).collect()} == {22, 23}
+    assert 0 < jobs[2] < 1.5 * jobs[12]
+
+
 def test_scans_leave_status_names_out(spark, reasons, monkeypatch):
     from linewatch.operators import scans
     written = []
