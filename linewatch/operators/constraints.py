@@ -25,19 +25,20 @@ def _broken(rules: dict[str, Column]) -> Column:
 def telemetry_violations(tel: DataFrame, reasons: DataFrame) -> DataFrame:
     """One row per event_id and broken rule; ``rows`` counts rows with that id."""
     known = reasons.select("status_code", F.lit(True).alias("_known"))
-    flagged = tel.join(small_side(known), "status_code", "left").select(
-        "event_id",
-        _too_long("line_id", S.ID_MAX_CHARS).alias("line_id"),
-        _too_long("machine_id", S.ID_MAX_CHARS).alias("machine_id"),
-        F.col("timestamp").isNull().alias("timestamp"),
-        F.col("cycle_time_sec").isNull().alias("cycle_time_sec"),
-        (F.col("status_code").isNotNull() & F.col("_known").isNull()).alias("status_code"))
-    rules = ["line_id", "machine_id", "timestamp", "cycle_time_sec", "status_code"]
-    per_id = flagged.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("rows"), *[F.max(r).alias(r) for r in rules])
+    rules = {"line_id": _too_long("line_id", S.ID_MAX_CHARS),
+             "machine_id": _too_long("machine_id", S.ID_MAX_CHARS),
+             "timestamp": F.col("timestamp").isNull(),
+             "cycle_time_sec": F.col("cycle_time_sec").isNull(),
+             "status_code": F.col("status_code").isNotNull() & F.col("_known").isNull()}
+    # One bit per rule: the aggregate holds a row for nearly every event, so it is kept short.
+    bits = {name: 1 << i for i, name in enumerate(rules)}
+    mask = sum((F.when(rules[name], bit).otherwise(0) for name, bit in bits.items()), F.lit(0))
+    per_id = tel.join(small_side(known), "status_code", "left").select("event_id", mask.alias("_mask")) \
+        .groupBy("event_id").agg(F.count(F.lit(1)).alias("rows"), F.bit_or("_mask").alias("_mask"))
     broken = _broken({"duplicate_event_id": F.col("rows") > 1,
-                      **{r: F.col(r) for r in rules}})
-    return per_id.select("event_id", F.explode(broken).alias("rule"), "rows")
+                      **{name: F.col("_mask").bitwiseAND(F.lit(bit)) != 0 for name, bit in bits.items()}})
+    return per_id.where((F.col("rows") > 1) | (F.col("_mask") != 0)).select(
+        "event_id", F.explode(broken).alias("rule"), "rows")
 
 
 def summary_violations(mart: DataFrame) -> DataFrame:

@@ -86,3 +86,9 @@ def test_distinct_machine_counts_without_expand(spark, sf001):
     for df in (reports.line_hourly_output(spark, sf001), reports.missing_standards(spark, sf001),
                alerts.hourly_alert_counts(spark, sf001)):
         assert "Expand" not in _plan(df)
+
+
+def test_constraint_check_keeps_one_mask_per_event(spark, sf001):
+    from linewatch.plans import mart
+    plan = _plan(mart.telemetry_constraint_violations(spark, sf001))
+    assert "partial_bit_or" in plan and "partial_max" not in plan
