@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from linewatch import schemas as S
 from linewatch.functions import alerts as A
+from linewatch.functions.sizing import small_side
 from linewatch.operators import events as E
 from linewatch.operators import status as ST
 from linewatch.sources import storage
@@ -83,6 +84,12 @@ def start_distinct_events(spark: SparkSession, source: str, events_path: str, ch
                   available_now, processing_time)
 
 
+def known_once(events: DataFrame, reasons: DataFrame) -> DataFrame:
+    """One row per event with a known status, without the status names, which are cheaper to add later."""
+    known = small_side(reasons.select("status_code"))
+    return events.join(known, "status_code", "left_semi").select(*S.TELEMETRY_COLUMNS).dropDuplicates(["event_id"])
+
+
 def start_quality_gate(spark: SparkSession, source: str, reasons: DataFrame, passed_path: str,
                        quarantine_path: str, checkpoint: str, available_now: bool = False,
                        processing_time: str = "2 seconds",
@@ -93,16 +100,15 @@ def start_quality_gate(spark: SparkSession, source: str, reasons: DataFrame, pas
 
     def write(df: DataFrame, batch_id: int) -> None:
         # The micro-batch feeds two sinks, so it is cached for the two writes.
-        batch = df.dropDuplicates(["event_id"]).persist()
+        batch = known_once(df, reasons).persist()
         try:
             ok = F.coalesce(E.passes_gate(), F.lit(False))
-            passed.write(passed.unseen(batch.where(ok), "event_id", batch_id), batch_id)
-            quarantine.write(quarantine.unseen(batch.where(~ok), "event_id", batch_id), batch_id)
+            for table, rows in ((passed, batch.where(ok)), (quarantine, batch.where(~ok))):
+                table.write(E.enrich(table.unseen(rows, "event_id", batch_id), reasons), batch_id)
         finally:
             batch.unpersist()
-    stream = E.enrich(io.telemetry_stream(spark, source, max_files_per_trigger), reasons) \
-        .select(*ENRICHED_SCHEMA.fieldNames())
-    return _start(stream, write, checkpoint, available_now, processing_time)
+    return _start(io.telemetry_stream(spark, source, max_files_per_trigger), write, checkpoint,
+                  available_now, processing_time)
 
 
 def start_after_history(spark: SparkSession, source: str, events_path: str, checkpoint: str,

@@ -93,6 +93,13 @@ def test_quality_gate_and_breakdowns(spark, reasons, scratch):
     assert sorted(r.event_id for r in bd.collect()) == [3, 7, 9, 11]
 
 
+def test_known_events_once_without_names(spark, reasons):
+    from linewatch.streaming import feeds
+    rows = [(i, "L", "M", "2024-01-01 08:00:00", "1.00", 1, 0, s) for i, s in [(1, 1), (1, 1), (2, None), (3, 99)]]
+    once = feeds.known_once(telemetry_df(spark, rows), reasons)
+    assert once.columns == S.TELEMETRY_COLUMNS and [r.event_id for r in once.collect()] == [1]
+
+
 def test_live_status_and_recent_feed(spark, reasons, scratch):
     tel = telemetry_df(spark, EVENTS)
     land = f"{scratch}/land"
