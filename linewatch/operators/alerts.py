@@ -148,20 +148,20 @@ def tag_runs(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH) ->
                          F.col("event_id"))
     local = materialize(ranged.withColumn("_inner_run", F.max(inner_start).over(
         w.rowsBetween(Window.unboundedPreceding, 0))))
+    # Plain numbers, not structs: Spark sorts all events to aggregate a struct.
     per_range = local.groupBy(*S.KEY, scans.RANGE).agg(
-        F.min(F.struct("event_id", "status_code")).alias("_first"),
-        F.max(F.struct("event_id", "status_code")).alias("_last"),
+        F.min("event_id").alias("_first_id"),
+        F.min_by("status_code", "event_id").alias("_first_status"),
+        F.max_by("status_code", "event_id").alias("_last_status"),
         F.max("_inner_run").alias("_inner_max"))
-    before = (Window.partitionBy(*S.KEY).orderBy(scans.RANGE)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    summary = per_range.withColumn("_prev_last", F.max("_last").over(before))
-    first_starts = F.col("_prev_last").isNull() \
-        | ~F.col("_prev_last.status_code").eqNullSafe(F.col("_first.status_code"))
+    by_range = Window.partitionBy(*S.KEY).orderBy(scans.RANGE)
+    before = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    summary = per_range.withColumn("_prev_status", F.lag("_last_status").over(by_range))
+    first_starts = ~F.col("_prev_status").eqNullSafe(F.col("_first_status"))
     summary = summary.withColumn(
-        "_range_max_start", F.greatest("_inner_max", F.when(first_starts, F.col("_first.event_id"))))
+        "_range_max_start", F.greatest("_inner_max", F.when(first_starts, F.col("_first_id"))))
     carry = summary.select(
-        *S.KEY, scans.RANGE, first_starts.alias("_first_starts"),
-        F.col("_first.event_id").alias("_first_id"),
+        *S.KEY, scans.RANGE, first_starts.alias("_first_starts"), "_first_id",
         F.max("_range_max_start").over(before).alias("_carry_run"))
     tagged = local.join(carry, [*S.KEY, scans.RANGE], "left")
     run = F.coalesce(F.col("_inner_run"),

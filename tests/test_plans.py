@@ -92,3 +92,7 @@ def test_constraint_check_keeps_one_mask_per_event(spark, sf001):
     from linewatch.plans import mart
     plan = _plan(mart.telemetry_constraint_violations(spark, sf001))
     assert "partial_bit_or" in plan and "partial_max" not in plan
+
+
+def test_downtime_runs_sum_up_ranges_without_sorting(spark, sf001):
+    assert "SortAggregate" not in _plan(alerts.downtime_runs(spark, sf001))
