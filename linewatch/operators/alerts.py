@@ -24,15 +24,18 @@ ALERT_SCHEMA = T.StructType(
 
 
 def with_streaks(joined: DataFrame, range_width: int = scans.DEFAULT_RANGE_WIDTH,
-                 columns: list[str] | None = None, start: DataFrame | None = None) -> DataFrame:
+                 columns: list[str] | None = None, start: DataFrame | None = None,
+                 last_reset: bool = True) -> DataFrame:
     """Add ``_rule`` and ``streak`` (the counter after each event) to joined events.
 
     ``columns`` names the event columns to keep (default all): the scan writes them.
     ``start`` has each machine's streak before these events (see ``continue_streaks``).
+    ``last_reset`` adds ``_last_reset``, which tells episodes of defects apart.
     """
     ruled = joined.select(*(columns or joined.columns), A.rule().alias("_rule"))
     return scans.reset_counter(ruled, A.increments(), A.resets(), "streak",
-                               range_width=range_width, start=start, reset_id_out="_last_reset")
+                               range_width=range_width, start=start,
+                               reset_id_out="_last_reset" if last_reset else None)
 
 
 def continue_streaks(joined: DataFrame, start: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def event_alerts(joined: DataFrame, threshold: int = A.DEFAULT_SPIKE_THRESHOLD,
     The scan holds many events in memory, so it works on them without the names
     of their status. ``start``: see ``with_streaks``.
     """
-    streaked = with_streaks(joined, range_width, S.TELEMETRY_COLUMNS, start)
+    streaked = with_streaks(joined, range_width, S.TELEMETRY_COLUMNS, start, last_reset=False)
     return classify(E.enrich(streaked, status_names(joined)), threshold).select(*ALERT_COLUMNS)
 
 

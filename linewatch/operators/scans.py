@@ -106,8 +106,9 @@ def reset_counter(df: DataFrame, increment: Column, reset: Column, out: str,
     w = _in_range(0)
     local = (ranged
              .withColumn("_n", F.sum("_inc").over(w))
-             .withColumn("_n_at_reset", F.max(F.when(F.col("_rst"), F.col("_n"))).over(w))
-             .withColumn("_rid", F.max(F.when(F.col("_rst"), F.col("event_id"))).over(w)))
+             .withColumn("_n_at_reset", F.max(F.when(F.col("_rst"), F.col("_n"))).over(w)))
+    if reset_id_out:
+        local = local.withColumn("_rid", F.max(F.when(F.col("_rst"), F.col("event_id"))).over(w))
     # the windowed rows feed the per-range summary and the final join
     local = materialize(local.drop("_inc", "_rst"))
 
@@ -116,7 +117,7 @@ def reset_counter(df: DataFrame, increment: Column, reset: Column, out: str,
     per_range = local.groupBy(*S.KEY, RANGE).agg(
         F.max("_n").alias("_total"),
         F.max("_n_at_reset").alias("_last_reset_n"),
-        F.max("_rid").alias("_range_rid"))
+        F.max("_rid" if reset_id_out else F.lit(None).cast("long")).alias("_range_rid"))
     per_range = per_range.select(
         *S.KEY, RANGE, "_range_rid",
         F.col("_last_reset_n").isNotNull().alias("_has_reset"),

@@ -96,3 +96,8 @@ def test_constraint_check_keeps_one_mask_per_event(spark, sf001):
 
 def test_downtime_runs_sum_up_ranges_without_sorting(spark, sf001):
     assert "SortAggregate" not in _plan(alerts.downtime_runs(spark, sf001))
+
+
+def test_alerts_scan_without_reset_ids(spark, sf001):
+    assert "_rid" not in _plan(alerts.event_alerts(spark, sf001))
+    assert "_rid" in _plan(alerts.quality_spike_episodes(spark, sf001))
